@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, used by the tests to check the Spark jobs.
+"""DuckDB statements of what the jobs return, used by the tests to check them.
 
 Each constant states what one job returns, written independently of the
 Spark code: JSON acceptance is decided by DuckDB's own validator on the
