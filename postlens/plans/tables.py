@@ -30,19 +30,22 @@ def land_feed(raw: DataFrame, posts_base: str, quarantine_base: str) -> tuple[st
     rows plus the new ones.
     """
     spark = raw.sparkSession
-    fresh = raw.dropDuplicates(POSITION)
     prev_posts = read_latest(spark, posts_base)
     prev_bad = read_latest(spark, quarantine_base)
+    # Copies of a position are identical rows, so they are accepted or
+    # rejected alike; deduplicating after the parse shuffles the typed
+    # columns instead of the raw JSON text.
+    good, bad = split_parsed(raw)
+    good = good.select(*LANDED_COLUMNS).dropDuplicates(POSITION)
+    bad = bad.select(*MALFORMED_COLUMNS).dropDuplicates(POSITION)
     if prev_posts is not None or prev_bad is not None:
         seen = None
         for prev in (prev_posts, prev_bad):
             if prev is not None:
                 part = prev.select(*POSITION)
                 seen = part if seen is None else seen.unionByName(part)
-        fresh = fresh.join(seen, POSITION, "left_anti")
-    good, bad = split_parsed(fresh)
-    good = good.select(*LANDED_COLUMNS)
-    bad = bad.select(*MALFORMED_COLUMNS)
+        good = good.join(seen, POSITION, "left_anti")
+        bad = bad.join(seen, POSITION, "left_anti")
     if prev_posts is not None:
         good = prev_posts.select(*LANDED_COLUMNS).unionByName(good)
     if prev_bad is not None:
