@@ -1,0 +1,43 @@
+"""Session settings that suit these jobs on a cluster.
+
+The jobs themselves set nothing on the session. These are the settings they
+were designed around; apply them when building a session for production.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# Adaptive execution re-plans joins and shuffle partition counts from runtime
+# sizes, splits skewed shuffle partitions, and keeps small-side joins
+# broadcast only when measured small. Streams keep window and dedup state in
+# RocksDB so large vocabularies spill to local disk instead of the heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def build_session(app_name: str = "postlens", shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
+    """A session with ``CLUSTER_CONF`` applied (plus ``extra`` settings).
+
+    ``shuffle_partitions`` is the initial shuffle width; adaptive execution
+    coalesces it at run time, so size it for the largest stage (about the
+    shuffled bytes divided by 256 MB). Set it before a stream's first
+    checkpoint: a stream keeps the width it started with.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    for k, v in CLUSTER_CONF.items():
+        builder = builder.config(k, v)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for k, v in extra.items():
+        builder = builder.config(k.replace("__", "."), v)
+    return builder.getOrCreate()

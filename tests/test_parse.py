@@ -76,3 +76,17 @@ def test_scan_reads_only_needed_columns_and_parses_once(spark, data_root):
     assert plan.count("from_json") == 1, plan
     assert "msg_key" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_batch_jobs_stay_in_the_jvm(spark, data_root):
+    from postlens.plans import analysis, archive
+    from postlens.plans import feed as J
+
+    jobs = [
+        J.common_languages, J.average_words, J.subscription_feed, J.hashtag_counts, J.mention_counts,
+        J.top_words_per_window, analysis.author_sessions, analysis.author_language_changes,
+        analysis.posts_behind_watermark, analysis.dedup_redeliveries, archive.archive_hashtag_trends,
+    ]
+    for job in jobs:
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, job.__name__
