@@ -101,3 +101,17 @@ def write_ordered_text(lines: DataFrame, base: str, order: list[str], line_col:
     n = lines.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = lines.repartitionByRange(int(n), first).sortWithinPartitions(*order)
     return write_version(ordered.select(line_col), base, fmt="text")
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work root and return a DataFrame reading it.
+
+    Used where a plan reads the same derived rows in several branches: the
+    expensive upstream work (reading and parsing the feed) runs once, the
+    lineage is cut at a table on shared storage, and a lost executor costs a
+    re-read of that table rather than a re-parse of the feed.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, f"staging/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
