@@ -82,3 +82,12 @@ def test_restart_gives_batch_answer(spark, data_root, landed):
     landed_posts = spark.read.parquet(f"{base['land']}/posts")
     assert _same(landed_posts, land_posts(spark, data, out_dir=tempfile.mkdtemp(prefix="postlens-landb-"))) is None
     assert landed_posts.count() == landed_posts.select("feed_partition", "feed_offset").distinct().count()
+
+
+def test_event_time_streams_in_one_batch_equal_batch_jobs(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    # A single landed file is one micro-batch, so no row is behind the watermark.
+    langs = S.common_languages_event_stream_job(spark, data)
+    assert _same(langs, feed.common_languages(spark, data)) is None
+    words = S.common_words_event_stream_job(spark, data)
+    assert _same(words, feed.common_words(spark, data)) is None
