@@ -7,8 +7,9 @@ equal sets, so exact copies cost one row each and no pair.
 1. Classes that may link meet in tiles: a tile key is made of a few minimum
    hashes of the set. Two sets of Jaccard 0.9 share none of the ``TILES`` keys
    with a chance below 1e-11.
-2. Each class is compared with one hub of each of its tiles, which links most
-   groups of near copies with a number of comparisons linear in their size.
+2. Each class is compared with one hub of each of its tiles, then, where a tile
+   still holds several groups, with another hub drawn at random for each tile. This
+   links groups of near copies with a number of comparisons linear in their size.
 3. Tiles whose classes are not all connected by then are compared in full, cut
    by size band and, where large, into blocks. Only classes of different groups
    are compared, a pair goes on only if the bit counts of the two hashed bitmaps
@@ -135,9 +136,23 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_checker(percent), "a long, b long")
 
 
+def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of tiles with ``label``, the group that each belongs to by now."""
+    return members.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+
+
+def _second_spokes(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of a random hub of each tile and its members in other groups."""
+    labelled = _labelled(members.select("tile", "node"), groups)
+    drawn = F.min_by(F.struct(F.col("node").alias("hub"), F.col("label").alias("hub_label")), F.xxhash64("node", "tile"))
+    hubs = labelled.groupBy("tile").agg(drawn.alias("drawn"), F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("n > 2 AND low < high")
+    other = labelled.join(hubs.select("tile", "drawn.*"), "tile").where("label != hub_label")
+    return other.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
 def _open_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs still to verify: of one tile, of different groups, of like size and bitmap."""
-    labelled = members.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    labelled = _labelled(members, groups)
     open_tiles = labelled.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who")).where("low < high")
     # The same sets often meet in several tiles; one of those is enough.
     still = open_tiles.groupBy("n", "who").agg(F.min("tile").alias("tile")).select("tile")
@@ -175,6 +190,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     sets = stage(texts.mapInArrow(_gatherer(words), "node long, shingles binary").dropDuplicates(["node"]), "shingles")
     links = stage(_verified(spokes, sets, percent), "links")
     groups = stage(components(links), "groups")
+    links = links.union(stage(_verified(_second_spokes(shared, groups), sets, percent), "links"))
+    groups = stage(components(links), "groups")
     more = stage(_verified(_open_pairs(shared.drop("hub"), groups, percent), sets, percent), "links")
     if not more.isEmpty():
         groups = stage(components(links.union(more)), "groups")
