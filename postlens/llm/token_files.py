@@ -60,8 +60,10 @@ def pack_ids(ids: np.ndarray) -> np.ndarray:
     words[slots] = chosen.astype(np.uint64) << np.uint64(60)
     for s in range(len(COUNTS)):
         mine = np.flatnonzero(chosen == s)
-        for k in range(COUNTS[s] if len(mine) else 0):
-            words[slots[mine]] |= ids[starts[mine] + k] << np.uint64(k * WIDTHS[s])
+        if len(mine):
+            run = np.arange(COUNTS[s])
+            shifted = ids[starts[mine][:, None] + run] << (run * WIDTHS[s]).astype(np.uint64)
+            words[slots[mine]] |= np.bitwise_or.reduce(shifted, axis=1)
     escaped = chosen == ESCAPE
     words[slots[escaped] + 1] = ids[starts[escaped]]
     return words

@@ -25,9 +25,11 @@ MAX_LABELLED = 20_000
 FEATURE_BITS = 20
 #: Bytes of the word beginnings that are features, beside whole words.
 BEGINNINGS = (4, 5, 6)
-STEPS, RATE, RIDGE, SWAP_PENALTY = 40, 0.05, 1e-4, 1.0
+STEPS, RATE, RIDGE, SWAP_PENALTY = 40, 0.05, 1e-2, 1.0
 #: Features of fewer labelled texts are left out.
 LEAST_TEXTS = 3
+#: Features whose log likelihood ratio is below this say too little to be kept.
+LEAST_RATIO = 1.0
 #: Weights closer to zero than this are zero.
 LEAST_WEIGHT = 0.01
 #: Neutral names of groups; the first word stands for none of them.
@@ -71,33 +73,32 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit(examples: list[np.ndarray], labels: np.ndarray, versions: list[np.ndarray]) -> np.ndarray:
     """The weights (the last one is the bias) by gradient steps over all examples."""
-    size = 1 << FEATURE_BITS
-    used, columns = np.unique(np.concatenate([*examples, *versions, np.zeros(0, np.int32)]), return_inverse=True)
-    columns = columns.astype(np.int32)
-    rows = np.repeat(np.arange(len(examples) + len(versions), dtype=np.int32), [len(x) for x in examples + versions])
-    n, m = len(examples), len(examples) + len(versions)
-    momentum, scale, weights = np.zeros(len(used) + 1), np.zeros(len(used) + 1), np.zeros(len(used) + 1)
-    share = max(labels.mean(), 1e-3) if n else 0.5
-    balance = np.where(labels == 1, 0.5 / share, 0.5 / max(1 - share, 1e-3))
+    size, n, m = 1 << FEATURE_BITS, len(examples), len(examples) + len(versions)
+    weights = np.zeros(size + 1)
+    if not n:
+        return weights.astype(np.float32)
     # Each feature counts by how much likelier it is in one class: rare ones have little weight to give.
-    is_text = rows < n
-    toxic = np.bincount(columns[is_text], labels[rows[is_text]], minlength=len(used))
-    texts = np.bincount(columns[is_text], minlength=len(used))
+    texts, toxic = np.zeros(size), np.zeros(size)
+    for found, label in zip(examples, labels):
+        texts[found] += 1
+        toxic[found] += label
     ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((texts - toxic + 1) / (n - labels.sum() + 2))
-    ratio[texts < min(LEAST_TEXTS, n)] = 0
-    telling = (ratio != 0)[columns]
-    columns, rows = columns[telling], rows[telling]
-    for step in range(1, STEPS + 1 if n else 1):
+    ratio[(texts < min(LEAST_TEXTS, n)) | (np.abs(ratio) < LEAST_RATIO)] = 0
+    kept = [x[ratio[x] != 0] for x in examples + versions]
+    columns, rows = np.concatenate(kept), np.repeat(np.arange(m, dtype=np.int32), [len(x) for x in kept])
+    momentum, scale = np.zeros(size + 1), np.zeros(size + 1)
+    share = labels.mean()
+    balance = np.where(labels == 1, 0.5 / max(share, 1e-3), 0.5 / max(1 - share, 1e-3))
+    for step in range(1, STEPS + 1):
         z = np.bincount(rows, (ratio * weights[:-1])[columns], minlength=m) + weights[-1]
         pull = np.zeros(m)
         pull[:n] = balance * (1 / (1 + np.exp(-np.clip(z[:n], -30, 30))) - labels) / n
-        change = z[n::2] - z[n + 1 :: 2]
-        pull[n::2], pull[n + 1 :: 2] = SWAP_PENALTY * change / max(1, len(change)), -SWAP_PENALTY * change / max(1, len(change))
-        slope = np.append(ratio * np.bincount(columns, pull[rows], minlength=len(used)) + RIDGE * weights[:-1], pull.sum())
+        change = SWAP_PENALTY * (z[n::2] - z[n + 1 :: 2]) / max(1, (m - n) // 2)
+        pull[n::2], pull[n + 1 :: 2] = change, -change
+        slope = np.append(ratio * np.bincount(columns, pull[rows], minlength=size) + RIDGE * weights[:-1], pull.sum())
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         weights -= RATE * (momentum / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-6)
-    full = np.zeros(size + 1, np.float32)
-    full[used], full[-1] = ratio * weights[:-1], weights[-1]
+    full = np.append(ratio * weights[:-1], weights[-1]).astype(np.float32)
     full[:-1][np.abs(full[:-1]) < LEAST_WEIGHT] = 0
     return full
 
@@ -113,7 +114,7 @@ def train(labelled: DataFrame, most: int = MAX_LABELLED) -> np.ndarray:
     chosen = rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(most)
     picked = rows.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "label")
     got = picked.mapInArrow(_examples, "label int, swap boolean, features binary").toArrow()
-    found = [np.frombuffer(x.as_buffer(), np.int32) for x in got["features"]]
+    found = [np.frombuffer(x.as_buffer(), np.int32) for x in got["features"]]  # views of the table's memory
     swap, labels = np.array(got["swap"].to_pylist(), bool), np.array(got["label"].to_pylist(), np.float64)
     return _fit([x for x, s in zip(found, swap) if not s], labels[~swap], [x for x, s in zip(found, swap) if s])
 
