@@ -29,7 +29,7 @@ def epoch_millis(ts: Column | str) -> Column:
 def parse_epoch_ms_text(text: Column | str) -> Column:
     """Epoch milliseconds from a text made only of decimal digits, else null."""
     t = _col(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def parse_created_at(text: Column | str) -> Column:
@@ -39,7 +39,7 @@ def parse_created_at(text: Column | str) -> Column:
     checked for shape and then skipped; a text that does not fit gives null.
     """
     t = _col(text)
-    fits = t.rlike(r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$")
+    fits = t.rlike(r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}\z")
     return F.when(
         fits, F.try_to_timestamp(F.substring(t, 5, 100), F.lit("MMM dd HH:mm:ss Z yyyy"))
     )

@@ -98,7 +98,7 @@ MALFORMED_COLUMNS = ["feed_partition", "feed_offset", "arrival_ts", "value"]
 
 def whole_number(c: Column) -> Column:
     """A text holding a whole decimal integer, as a 64-bit integer; else null."""
-    return F.when(c.rlike("^-?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def parse_messages(raw: DataFrame, wide: bool = False) -> DataFrame:
@@ -111,7 +111,7 @@ def parse_messages(raw: DataFrame, wide: bool = False) -> DataFrame:
     """
     schema = WIDE_SCHEMA if wide else CORE_SCHEMA
     parsed = F.from_json(
-        F.col("value"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
+        F.col("value"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     )
     keep = [c for c in raw.columns if c != "msg_key"]
     out = raw.select(*keep, F.explode(F.array(parsed)).alias("_msg"))

@@ -266,7 +266,7 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = p.select(
         "ts", F.explode(F.array_distinct(F.transform(P.hashtags(F.col("entities_json")), lambda t: F.lower(t)))).alias("tag")
     )
-    return tags.groupBy(bucket_start("ts", HOUR_MS).alias("hour_start"), "tag").agg(F.count(F.lit(1)).alias("n_posts"))
+    return tags.filter(F.col("tag").isNotNull()).groupBy(bucket_start("ts", HOUR_MS).alias("hour_start"), "tag").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
 def words_per_post_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,17 +86,33 @@ def merge_author_profiles(current: DataFrame | None, update: DataFrame) -> DataF
     return agg.select("author_id", "_p.*", "n_posts", "_order")
 
 
+def _progress(p: DataFrame) -> DataFrame:
+    """The last offset of each feed partition in ``p``, as rows of the author table without an author."""
+    last = p.groupBy("feed_partition").agg(F.max("feed_offset").alias("feed_offset"))
+    return last.select(F.struct("feed_partition", "feed_offset").alias("_at"))
+
+
 def author_profile_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the feed's author profiles into an author table keyed by author id.
 
-    Merge each landed batch once: counts of a batch merged twice would add up
-    twice. Returns the newest table version.
+    The table also remembers how far each feed partition has been merged, so a
+    run over a feed that has grown adds only its new posts. Returns the newest
+    table version.
     """
     base = table_dir or new_output_dir(spark, "author_profiles")
-    update = author_profiles(posts(spark, data_dir, wide=True))
-    merged = merge_author_profiles(read_latest(spark, base), update)
+    current = read_latest(spark, base)
+    p = posts(spark, data_dir, wide=True)
+    if current is not None:
+        done = current.filter(F.col("author_id").isNull()).select("_at.feed_partition", F.col("_at.feed_offset").alias("_done"))
+        p = p.join(done, "feed_partition", "left").filter(F.col("_done").isNull() | (F.col("feed_offset") > F.col("_done"))).drop("_done")
+    known = None if current is None else current.filter(F.col("author_id").isNotNull()).drop("_at")
+    merged = merge_author_profiles(known, author_profiles(p)).unionByName(_progress(p), allowMissingColumns=True)
+    if current is not None:
+        merged = merged.unionByName(current.filter(F.col("author_id").isNull()), allowMissingColumns=True)
+        latest = merged.filter(F.col("author_id").isNull()).groupBy("_at.feed_partition").agg(F.max("_at").alias("_at")).select("_at")
+        merged = merged.filter(F.col("author_id").isNotNull()).unionByName(latest, allowMissingColumns=True)
     folder = write_version(merged, base)
-    return spark.read.parquet(folder).select(
+    return spark.read.parquet(folder).filter(F.col("author_id").isNotNull()).select(
         "author_id", "screen_name", "name", "followers_count", "lang", "last_ts", "n_posts"
     )
 

@@ -67,9 +67,21 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def _next_number(spark: SparkSession, base: str) -> int:
+    """One more than the highest version number under ``base``, complete or not."""
+    fs, jpath = _fs(spark, base)
+    names = [st.getPath().getName() for st in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    taken = [int(n[len(_VERSION_PREFIX) :]) for n in names if n.startswith(_VERSION_PREFIX) and n[len(_VERSION_PREFIX) :].isdigit()]
+    return max(taken, default=0) + 1
+
+
 def write_version(df: DataFrame, base: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new complete version under ``base`` and return its folder."""
-    target = f"{base.rstrip('/')}/{_VERSION_PREFIX}{_stamp()}"
+    """Write ``df`` as a new complete version under ``base`` and return its folder.
+
+    Versions are numbered in order. Of two writers that take the same number at
+    once, the second fails instead of hiding the work of the first.
+    """
+    target = f"{base.rstrip('/')}/{_VERSION_PREFIX}{_next_number(df.sparkSession, base):012d}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.time import bucket_start
 from postlens.operators import words as W
 from postlens.operators.dedup import DEDUP_COLUMNS
 from postlens.operators.parse import MALFORMED_COLUMNS, accepted_posts, malformed_messages, split_parsed
@@ -23,14 +24,13 @@ from postlens.streaming.runner import (
     close_windows,
     control_stream,
     ensure_control,
+    ensure_folder,
     run_batches_to_end,
     run_to_end,
+    summed_batches,
     with_marker,
 )
 
-# Arrival-clock windows close this long after the newest arrival seen. Files
-# landed in arrival order never hold rows this far behind one another.
-ARRIVAL_DELAY = "10 minutes"
 # Event-clock windows accept rows up to this far behind the newest event.
 EVENT_DELAY = "2 minutes"
 POSITION = ["feed_partition", "feed_offset"]
@@ -62,18 +62,23 @@ def malformed_messages_stream(spark: SparkSession, feed_path: str, base: str) ->
 def land_posts_stream(spark: SparkSession, feed_path: str, base: str) -> DataFrame:
     """Land typed posts and a quarantine, each feed position once, across restarts.
 
-    Copies of a position carry the same arrival time, so deduplication keeps
-    state only until the arrival watermark passes them.
+    A micro-batch leaves out positions that earlier ones have landed, however
+    long ago. Rows of a batch that was written twice after a failure are told
+    apart by position when the table is read.
     """
-    src = (
-        _feed_stream(spark, feed_path)
-        .withWatermark("arrival_ts", ARRIVAL_DELAY)
-        .dropDuplicatesWithinWatermark(POSITION)
-    )
-    good, bad = split_parsed(src)
-    run_to_end(good.select(*LANDED), "parquet", f"{base}/posts", f"{base}/_chk/posts")
-    run_to_end(bad.select(*MALFORMED_COLUMNS), "parquet", f"{base}/quarantine", f"{base}/_chk/quarantine")
-    return spark.read.parquet(f"{base}/posts")
+    folders = {f"{base}/posts": LANDED, f"{base}/quarantine": MALFORMED_COLUMNS}
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        for folder, rows in zip(folders, split_parsed(batch)):
+            new = rows.select(*folders[folder]).dropDuplicates(POSITION)
+            if batch_id:
+                ensure_folder(spark, folder)
+                landed = spark.read.schema(new.schema).parquet(folder).select(*POSITION)
+                new = new.join(landed, POSITION, "left_anti").select(*folders[folder])
+            new.write.mode("append").parquet(folder)
+
+    run_batches_to_end(_feed_stream(spark, feed_path), land, f"{base}/_chk/land", mode="append")
+    return spark.read.parquet(f"{base}/posts").dropDuplicates(POSITION)
 
 
 def dedup_posts_stream(spark: SparkSession, feed_path: str, base: str) -> DataFrame:
@@ -112,65 +117,38 @@ def _window_start(col: str) -> F.Column:
     return F.unix_millis(F.col(col).getField("start")).alias("window_start")
 
 
+def _arrival_window(millis: int) -> F.Column:
+    return bucket_start(F.unix_millis("arrival_ts"), millis)
+
+
 def language_counts_arrival_stream(
-    spark: SparkSession, feed_path: str, base: str, window: str = "10 seconds", threshold: int | None = 20
+    spark: SparkSession, feed_path: str, base: str, window_ms: int = 10_000, threshold: int | None = 20
 ) -> DataFrame:
-    """Accepted messages per arrival window and author language, each closed window once."""
-    ensure_control(spark, base)
-    ev = accepted_posts(_feed_stream(spark, feed_path)).select("arrival_ts", "lang")
-    u = with_marker(ev, control_stream(spark, base), "arrival_ts", {})
-    agg = (
-        u.withWatermark("arrival_ts", ARRIVAL_DELAY)
-        .groupBy(F.window("arrival_ts", window), "lang")
-        .agg(F.sum("_real").cast("bigint").alias("n"))
-    )
-    out = agg.select(_window_start("window"), "lang", "n").filter(F.col("n") > (threshold if threshold is not None else 0))
-    run_to_end(out, "parquet", f"{base}/counts", f"{base}/_chk/counts")
-    return spark.read.parquet(f"{base}/counts")
+    """Accepted messages per arrival window and author language, above ``threshold`` if given."""
+    ev = accepted_posts(_feed_stream(spark, feed_path)).select(_arrival_window(window_ms).alias("window_start"), "lang")
+    counts = summed_batches(ev, ["window_start", "lang"], {"n": F.lit(1)}, base)
+    return counts if threshold is None else counts.filter(F.col("n") > threshold)
 
 
 def common_words_arrival_stream(
-    spark: SparkSession, feed_path: str, base: str, window: str = "30 seconds", threshold: int = 10, min_length: int = 5
+    spark: SparkSession, feed_path: str, base: str, window_ms: int = 30_000, threshold: int = 10, min_length: int = 5
 ) -> DataFrame:
-    """Long words of English posts per arrival window above ``threshold``, each window once."""
-    ensure_control(spark, base)
+    """Long words of English posts per arrival window above ``threshold``."""
     e = W.english_posts(accepted_posts(_feed_stream(spark, feed_path)))
-    ev = W.long_words(W.words(e, ["arrival_ts"]), min_length)
-    u = with_marker(ev, control_stream(spark, base), "arrival_ts", {})
-    agg = (
-        u.withWatermark("arrival_ts", ARRIVAL_DELAY)
-        .groupBy(F.window("arrival_ts", window), "word")
-        .agg(F.sum("_real").cast("bigint").alias("n"))
-    )
-    out = agg.select(_window_start("window"), "word", "n").filter(F.col("n") > threshold)
-    run_to_end(out, "parquet", f"{base}/counts", f"{base}/_chk/counts")
-    return spark.read.parquet(f"{base}/counts")
+    ev = W.long_words(W.words(e, ["arrival_ts"]), min_length).select(_arrival_window(window_ms).alias("window_start"), "word")
+    return summed_batches(ev, ["window_start", "word"], {"n": F.lit(1)}, base).filter(F.col("n") > threshold)
 
 
 def average_words_arrival_stream(spark: SparkSession, feed_path: str, base: str, interval_ms: int = 2000) -> DataFrame:
-    """Per-post word counts and their mean per 2 s arrival interval, gaps reported.
+    """Words and posts in English and their mean per arrival interval, gaps reported as 0, 0 and null.
 
-    Writes ``post_words`` (one row per English post) and ``averages`` (one
-    row per closed interval holding English posts); the returned table fills
-    the intervals between the first and last as 0, 0 and null.
+    Also writes ``post_words``, one row per English post.
     """
-    ensure_control(spark, base)
     e = W.words_per_post(W.english_posts(accepted_posts(_feed_stream(spark, feed_path))))
     per_post = e.select("feed_partition", "feed_offset", "arrival_ts", "id", "n_words")
     run_to_end(per_post, "parquet", f"{base}/post_words", f"{base}/_chk/post_words")
-    u = with_marker(e.select("arrival_ts", "n_words"), control_stream(spark, base), "arrival_ts", {"n_words": F.lit(0)})
-    agg = (
-        u.withWatermark("arrival_ts", ARRIVAL_DELAY)
-        .groupBy(F.window("arrival_ts", f"{interval_ms // 1000} seconds"))
-        .agg(
-            F.sum(F.col("n_words") * F.col("_real")).cast("bigint").alias("total_words"),
-            F.sum("_real").cast("bigint").alias("n_posts"),
-        )
-        .filter(F.col("n_posts") > 0)
-        .select(_window_start("window"), "total_words", "n_posts")
-    )
-    run_to_end(agg, "parquet", f"{base}/averages", f"{base}/_chk/averages")
-    per = spark.read.parquet(f"{base}/averages")
+    ev = e.select(_arrival_window(interval_ms).alias("window_start"), "n_words")
+    per = summed_batches(ev, ["window_start"], {"total_words": F.col("n_words"), "n_posts": F.lit(1)}, base)
     filled = fill_intervals(per, "window_start", interval_ms, {"total_words": F.lit(0).cast("bigint"), "n_posts": F.lit(0).cast("bigint")})
     return filled.select(
         "window_start", "total_words", "n_posts",
@@ -179,48 +157,15 @@ def average_words_arrival_stream(spark: SparkSession, feed_path: str, base: str,
 
 
 def message_counts_arrival_stream(spark: SparkSession, feed_path: str, base: str, interval_ms: int = 2000) -> DataFrame:
-    """Accepted messages per 2 s arrival interval; the returned table fills gaps with 0."""
-    ensure_control(spark, base)
-    ev = accepted_posts(_feed_stream(spark, feed_path)).select("arrival_ts")
-    u = with_marker(ev, control_stream(spark, base), "arrival_ts", {})
-    agg = (
-        u.withWatermark("arrival_ts", ARRIVAL_DELAY)
-        .groupBy(F.window("arrival_ts", f"{interval_ms // 1000} seconds"))
-        .agg(F.sum("_real").cast("bigint").alias("n"))
-        .filter(F.col("n") > 0)
-        .select(_window_start("window").alias("interval_start"), "n")
-    )
-    run_to_end(agg, "parquet", f"{base}/counts", f"{base}/_chk/counts")
-    per = spark.read.parquet(f"{base}/counts")
+    """Accepted messages per arrival interval, gaps reported as 0."""
+    ev = accepted_posts(_feed_stream(spark, feed_path)).select(_arrival_window(interval_ms).alias("interval_start"))
+    per = summed_batches(ev, ["interval_start"], {"n": F.lit(1)}, base)
     return fill_intervals(per, "interval_start", interval_ms, {"n": F.lit(0).cast("bigint")})
 
 
-def language_counts_live_stream(spark: SparkSession, feed_path: str, base: str, window: str = "10 seconds") -> DataFrame:
-    """A live table of accepted messages per arrival window and language.
-
-    Each micro-batch appends the counts it changed; the current value of a
-    (window, lang) is its largest appended count, since counts only grow.
-    Replayed batches append the same values, which changes nothing.
-    """
-    ev = accepted_posts(_feed_stream(spark, feed_path)).select("arrival_ts", "lang")
-    agg = (
-        ev.withWatermark("arrival_ts", ARRIVAL_DELAY)
-        .groupBy(F.window("arrival_ts", window), "lang")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(_window_start("window"), "lang", "n")
-    )
-    updates = f"{base}/updates"
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(updates)
-
-    run_batches_to_end(agg, append, f"{base}/_chk/live")
-    return current_counts(spark.read.parquet(updates))
-
-
-def current_counts(updates: DataFrame) -> DataFrame:
-    """The current count per (window_start, lang) from appended updates."""
-    return updates.groupBy("window_start", "lang").agg(F.max("n").alias("n"))
+def language_counts_live_stream(spark: SparkSession, feed_path: str, base: str, window_ms: int = 10_000) -> DataFrame:
+    """A live table of accepted messages per arrival window and language."""
+    return language_counts_arrival_stream(spark, feed_path, base, window_ms, threshold=None)
 
 
 def event_time_language_stream(
@@ -295,19 +240,19 @@ def language_counts_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_languages_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _closed(spark, language_counts_arrival_stream, data_dir, "common_languages_stream")
+    return language_counts_arrival_stream(spark, _feed_path(data_dir), new_output_dir(spark, "common_languages_stream"))
 
 
 def common_words_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _closed(spark, common_words_arrival_stream, data_dir, "common_words_stream")
+    return common_words_arrival_stream(spark, _feed_path(data_dir), new_output_dir(spark, "common_words_stream"))
 
 
 def average_words_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _closed(spark, average_words_arrival_stream, data_dir, "average_words_stream")
+    return average_words_arrival_stream(spark, _feed_path(data_dir), new_output_dir(spark, "average_words_stream"))
 
 
 def message_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _closed(spark, message_counts_arrival_stream, data_dir, "message_counts_stream")
+    return message_counts_arrival_stream(spark, _feed_path(data_dir), new_output_dir(spark, "message_counts_stream"))
 
 
 def common_languages_event_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

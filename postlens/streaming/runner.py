@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,15 +54,43 @@ def control_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.readStream.schema(CONTROL_SCHEMA).parquet(f"{base}/_control")
 
 
-def ensure_control(spark: SparkSession, base: str) -> None:
-    """Create the control folder (empty) if it is missing."""
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` (empty) if it is missing."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{base}/_control")
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         fs.mkdirs(path)
 
 
+def ensure_control(spark: SparkSession, base: str) -> None:
+    """Create the control folder (empty) if it is missing."""
+    ensure_folder(spark, f"{base}/_control")
+
+
+def summed_batches(events: DataFrame, keys: list[str], sums: dict[str, Column], base: str) -> DataFrame:
+    """Sums of a stream per key over all its batches, however late a row arrives.
+
+    Every micro-batch appends its own sums with its number. They are added up
+    when read, one row per batch and key, so a batch that was written twice
+    after a failure counts once. No row is ever too late, and no state is kept.
+    """
+    spark = events.sparkSession
+    parts = f"{base}/parts"
+
+    def totals(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(n) for n, c in sums.items()])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        totals(batch).withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(parts)
+
+    run_batches_to_end(events, append, f"{base}/_chk/parts", mode="append")
+    ensure_folder(spark, parts)
+    fields = [*(events.schema[k] for k in keys), *(T.StructField(n, T.LongType()) for n in [*sums, "_batch"])]
+    once = spark.read.schema(T.StructType(fields)).parquet(parts).dropDuplicates(["_batch", *keys])
+    return once.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in sums])
+
+
 def close_windows(spark: SparkSession, base: str) -> None:
     """Write the end-of-input marker for the job under ``base``."""
     marker = spark.createDataFrame([(END_OF_INPUT,)], CONTROL_SCHEMA)

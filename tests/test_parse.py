@@ -6,7 +6,7 @@ import pytest
 
 from postlens.operators.parse import malformed_messages, parse_posts
 from postlens.plans import feed
-from tests.feeds import write_feed
+from tests.feeds import post, write_feed
 
 # (value, accepted, lang, id, text): made-up messages covering the edge cases.
 CASES = [
@@ -90,3 +90,16 @@ def test_batch_jobs_stay_in_the_jvm(spark, data_root):
     for job in jobs:
         plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, job.__name__
+
+
+def test_messages_that_are_not_json_are_malformed(spark):
+    # Made-up broken messages: single quotes, a number that JSON lacks.
+    folder = write_feed(spark, [(0, 0, 0, "{'id':1}"), (0, 1, 0, '{"id":NaN}'), (0, 2, 0, '{"id":3}')])
+    assert [r.feed_offset for r in feed.parse_posts(spark, folder).collect()] == [2]
+    assert {r.feed_offset for r in feed.malformed_messages(spark, folder).collect()} == {0, 1}
+
+
+def test_hashtag_without_text_is_not_counted(spark):
+    tags = {"hashtags": [{"text": "Spark", "indices": [0, 1]}, {"indices": [2, 3]}]}
+    folder = write_feed(spark, [(0, 0, 0, post(1, "x", "en", 7, 1000, entities=tags))])
+    assert [(r.tag, r.n_posts) for r in feed.hashtag_counts(spark, folder).collect()] == [("spark", 1)]

@@ -12,7 +12,6 @@ from postlens.operators.parse import accepted_posts
 from postlens.plans import feed
 from postlens.sources.feed import RAW_SCHEMA
 from postlens.streaming import jobs as S
-from postlens.streaming.runner import close_windows
 from tests.compare import diff, rows_of
 
 
@@ -48,21 +47,20 @@ def _same(a, b):
 def test_restart_gives_batch_answer(spark, data_root, landed):
     feed_dir = tempfile.mkdtemp(prefix="postlens-feed-")
     base = {name: tempfile.mkdtemp(prefix=f"postlens-{name}-") for name in ("lang", "dump", "land", "dedup", "live")}
-    _land(spark, landed, feed_dir, 0)
+    # The newest posts land first: later files hold rows hours behind them.
+    _land(spark, landed, feed_dir, 2)
     S.language_counts_arrival_stream(spark, feed_dir, base["lang"])
     S.post_dump_stream(spark, feed_dir, base["dump"])
     S.land_posts_stream(spark, feed_dir, base["land"])
     S.dedup_posts_stream(spark, feed_dir, base["dedup"])
     S.language_counts_live_stream(spark, feed_dir, base["live"])
     _land(spark, landed, feed_dir, 1)
-    _land(spark, landed, feed_dir, 2)
+    _land(spark, landed, feed_dir, 0)
     # Stopped and started again on the same checkpoints.
     S.post_dump_stream(spark, feed_dir, base["dump"])
     S.land_posts_stream(spark, feed_dir, base["land"])
     S.dedup_posts_stream(spark, feed_dir, base["dedup"])
     live = S.language_counts_live_stream(spark, feed_dir, base["live"])
-    S.language_counts_arrival_stream(spark, feed_dir, base["lang"])
-    close_windows(spark, base["lang"])
     lang = S.language_counts_arrival_stream(spark, feed_dir, base["lang"])
 
     data = f"{data_root}/sf0.01"

@@ -7,7 +7,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from postlens.plans import tables
-from postlens.plans.analysis import apply_delete_notices, dedup_redeliveries, delete_notice_report
+from postlens.plans.analysis import apply_delete_notices, dedup_redeliveries, delete_notice_report, sample_posts
+from postlens.sources.sinks import read_latest, write_version
 from tests.feeds import post, write_feed
 
 
@@ -43,6 +44,34 @@ def test_author_upsert_in_two_steps_equals_one(spark):
     assert got == {7: ("fr", 3000, 2), 8: (None, 2500, 2)}
 
 
+def test_author_upsert_over_a_grown_feed_counts_posts_once(spark):
+    rows = [(0, 0, 0, post(1, "a", "en", 7, 1000)), (0, 1, 5, post(2, "b", "fr", 7, 3000)), (1, 0, 9, post(3, "c", "en", 8, 2000))]
+    table = tempfile.mkdtemp(prefix="postlens-a3-")
+    tables.author_profile_upsert(spark, write_feed(spark, rows[:1]), table_dir=table)
+    tables.author_profile_upsert(spark, write_feed(spark, rows[:2]), table_dir=table)
+    grown = tables.author_profile_upsert(spark, write_feed(spark, rows), table_dir=table)
+    again = tables.author_profile_upsert(spark, write_feed(spark, rows), table_dir=table)
+    want = {(7, "fr", 2), (8, "en", 1)}
+    assert {(r.author_id, r.lang, r.n_posts) for r in grown.collect()} == want
+    assert {(r.author_id, r.lang, r.n_posts) for r in again.collect()} == want
+
+
+def test_quick_writes_always_read_back_the_newest(spark):
+    base = tempfile.mkdtemp(prefix="postlens-versions-")
+    for k in range(12):
+        write_version(spark.range(k, k + 1).coalesce(1), base)
+        assert read_latest(spark, base).first().id == k
+
+
+def test_sample_does_not_depend_on_the_files(spark):
+    rows = [(0, k, k, post(k, "x", "en", 7, 1000)) for k in range(400)]
+    one = write_feed(spark, rows)
+    four = tempfile.mkdtemp(prefix="postlens-four-")
+    spark.read.parquet(f"{one}/raw_messages.parquet").repartition(4).write.parquet(f"{four}/raw_messages.parquet")
+    drawn = [{r.feed_offset for r in sample_posts(spark, d, fraction=0.2).collect()} for d in (one, four)]
+    assert drawn[0] == drawn[1] and 40 < len(drawn[0]) < 130
+
+
 def test_redeliveries_and_delete_notices(spark):
     notice = '{"delete":{"status":{"id":5,"id_str":"5","user_id":9}}}'
     rows = [
