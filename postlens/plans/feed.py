@@ -269,6 +269,16 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.filter(F.col("tag").isNotNull()).groupBy(bucket_start("ts", HOUR_MS).alias("hour_start"), "tag").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
+def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that use two hashtags together, per event hour; a post delivered again counts once."""
+    p = posts(spark, data_dir, wide=True).filter(F.col("ts").isNotNull() & F.col("id_str").isNotNull())
+    tags = F.array_sort(F.array_distinct(F.filter(F.transform(P.hashtags(F.col("entities_json")), F.lower), lambda t: t.isNotNull())))
+    # A pair joins a tag with one that sorts after it.
+    pairs = F.flatten(F.transform("tags", lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
+    each = p.select("id_str", bucket_start("ts", HOUR_MS).alias("hour_start"), tags.alias("tags")).select("id_str", "hour_start", F.inline(pairs))
+    return each.distinct().groupBy("hour_start", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_posts"))
+
+
 def words_per_post_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many English posts have each word count."""
     e = W.words_per_post(english(spark, data_dir))

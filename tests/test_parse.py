@@ -103,3 +103,12 @@ def test_hashtag_without_text_is_not_counted(spark):
     tags = {"hashtags": [{"text": "Spark", "indices": [0, 1]}, {"indices": [2, 3]}]}
     folder = write_feed(spark, [(0, 0, 0, post(1, "x", "en", 7, 1000, entities=tags))])
     assert [(r.tag, r.n_posts) for r in feed.hashtag_counts(spark, folder).collect()] == [("spark", 1)]
+
+
+def test_hashtag_pairs_count_a_post_once(spark):
+    def tags(*texts):
+        return {"hashtags": [{"text": t} for t in texts]}
+
+    rows = [post(1, "x", "en", 7, 1000, id_str="1", entities=tags("B", "a", "A", "c")), post(1, "x", "en", 7, 1000, id_str="1", entities=tags("a", "b")), post(2, "x", "en", 7, 1000, id_str="2", entities=tags("b", "a")), post(3, "x", "en", 7, 1000, id_str="3")]
+    folder = write_feed(spark, [(0, k, 0, r) for k, r in enumerate(rows)])
+    assert {tuple(r) for r in feed.hashtag_cooccurrence(spark, folder).collect()} == {(0, "a", "b", 2), (0, "a", "c", 1), (0, "b", "c", 1)}
