@@ -82,21 +82,26 @@ def value_changes(
     return changed.withColumn("old_value", F.col("_prev.v")).drop("_b", "_prevb", "_prev")
 
 
-def behind_watermark(events: DataFrame, order: list[str], ts: str, delay_ms: int, bucket_ms: int = 1000) -> DataFrame:
+def behind_watermark(events: DataFrame, order: list[str], ts: str, delay_ms: int, bucket_ms: int = 10) -> DataFrame:
     """Rows whose ``ts`` is below the watermark built from all earlier rows.
 
     The watermark of a row is the greatest ``ts`` among rows strictly earlier
     in ``order`` (whose first column is a timestamp), minus ``delay_ms``.
-    The order is cut into buckets of the first column: a running maximum
-    runs inside each bucket, and the maxima of earlier buckets come from a
-    prefix maximum over the per-bucket summaries (one row per bucket).
-    Returns the input columns plus ``watermark`` and ``behind_ms``.
+    The order is cut into buckets of the first column, and these into hours. A
+    running maximum runs inside each bucket, over the maxima of the buckets of
+    each hour, and over those of the hours: one row per hour is all that a
+    single task ever orders. Returns the input columns plus ``watermark`` and
+    ``behind_ms``.
     """
     first = order[0]
     rows = events.withColumn("_b", F.floor(F.unix_millis(F.col(first)) / bucket_ms))
-    per_bucket = rows.groupBy("_b").agg(F.max(ts).alias("_bmax"))
-    w_all = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_b", F.max("_bmax").over(w_all).alias("_before"))
+    hour = F.floor(F.col("_b") * bucket_ms / 3_600_000)
+    per_bucket = rows.groupBy("_b").agg(F.max(ts).alias("_bmax")).withColumn("_h", hour)
+    earlier = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    hours = per_bucket.groupBy("_h").agg(F.max("_bmax").alias("_hmax")).select("_h", F.max("_hmax").over(earlier).alias("_hbefore"))
+    within = Window.partitionBy("_h").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("_bmax").over(within), F.col("_hbefore"))
+    carried = per_bucket.join(hours, "_h").select("_b", before.alias("_before"))
     joined = rows.join(carried, "_b")
     w_local = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     best = F.greatest(F.max(ts).over(w_local), F.col("_before"))

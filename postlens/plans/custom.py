@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.time import HOUR_MS, bucket_start
-from postlens.operators import dedup as D
 from postlens.operators.parse import accepted_posts, whole_number
-from postlens.plans.archive import archive_post_rows
+from postlens.plans.archive import latest_posts
 from postlens.plans.common import archive, posts
 from postlens.sources.feed import FEED_TABLE, read_feed_stream, table_path
 from postlens.sources.sinks import new_output_dir
@@ -57,7 +56,7 @@ def run_analysis(
     if source == "archive":
         if streaming:
             raise ValueError("the archive is a static table; run it in batch")
-        return fn(archive_post_rows(D.latest_snapshots(archive(spark, data_dir))))
+        return fn(latest_posts(archive(spark, data_dir)))
     if source != "feed":
         raise ValueError(f"unknown source {source!r}")
     if not streaming:

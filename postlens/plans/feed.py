@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from postlens.functions.time import HOUR_MS, bucket_start, epoch_millis
 from postlens.operators import parse as P
+from postlens.operators import pipelines as C
 from postlens.operators import words as W
+from postlens.operators.filters import DEFAULT_FOLLOW, holds_term, subscription_matches
 from postlens.operators.filters import follow_authors as _follow
-from postlens.operators.filters import subscription_matches, track_terms as _track
+from postlens.operators.filters import track_terms as _track
+from postlens.operators.pipelines import (
+    AVERAGE_WINDOW_MS,
+    LANGUAGE_THRESHOLD,
+    LANGUAGE_WINDOW_MS,
+    MIN_WORD_LENGTH,
+    WORD_THRESHOLD,
+    WORD_WINDOW_MS,
+)
 from postlens.operators.ranking import top_k
 from postlens.operators.windows import fill_intervals, sliding_counts, windowed_counts
 from postlens.plans.common import english, feed, posts, subscriptions
-
-LANGUAGE_WINDOW_MS = 10_000
-WORD_WINDOW_MS = 30_000
-AVERAGE_WINDOW_MS = 2_000
-LANGUAGE_THRESHOLD = 20
-WORD_THRESHOLD = 10
-MIN_WORD_LENGTH = 5
+from postlens.sources.sinks import new_output_dir, stage, write_version
 
 
 # --- reading and parsing -------------------------------------------------
@@ -42,9 +46,10 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.parse_posts(feed(spark, data_dir))
 
 
-def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw messages that cannot be parsed, kept for inspection."""
-    return P.malformed_messages(feed(spark, data_dir))
+def malformed_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the raw messages that cannot be parsed to a quarantine table and returns it."""
+    base = out_dir or new_output_dir(spark, "malformed_messages")
+    return spark.read.parquet(write_version(P.malformed_messages(feed(spark, data_dir)), base))
 
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,27 +96,9 @@ def subscription_feed(
     spark: SparkSession, data_dir: str, author_ids: list[int] | None = None, terms: list[str] | None = None
 ) -> DataFrame:
     """The default subscription: followed authors or tracked terms, each post once."""
-    from postlens.operators.filters import DEFAULT_FOLLOW, DEFAULT_TRACK
-
-    p = posts(spark, data_dir)
     ids = DEFAULT_FOLLOW if author_ids is None else author_ids
     by_author = P.whole_number(F.col("user_id")).isin([int(a) for a in ids])
-    by_term = _track_condition(terms if terms is not None else DEFAULT_TRACK)
-    return p.filter(by_author | by_term).select(*_SELECTED)
-
-
-def _track_condition(terms: list[str]):
-    from postlens.functions.text import match_words
-
-    terms = [t for t in terms if t is not None]
-    if not terms:
-        return F.lit(False)
-    text_words = match_words(F.col("text"))
-    lists = F.array(*[match_words(F.lit(t)) for t in terms])
-    return F.coalesce(
-        F.exists(lists, lambda ws: (F.size(ws) > 0) & F.forall(ws, lambda w: F.array_contains(text_words, w))),
-        F.lit(False),
-    ) & F.col("text").isNotNull()
+    return posts(spark, data_dir).filter(by_author | holds_term(terms)).select(*_SELECTED)
 
 
 def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,31 +137,19 @@ def term_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_counts(spark: SparkSession, data_dir: str, window_ms: int = LANGUAGE_WINDOW_MS) -> DataFrame:
     """Accepted messages per author language and 10 s event window, no threshold."""
-    return windowed_counts(posts(spark, data_dir), "ts", window_ms, ["lang"])
+    return C.language_counts(posts(spark, data_dir), window_ms)
 
 
 def common_languages(
     spark: SparkSession, data_dir: str, threshold: int = LANGUAGE_THRESHOLD, window_ms: int = LANGUAGE_WINDOW_MS
 ) -> DataFrame:
     """Author languages with more than ``threshold`` messages in a 10 s event window."""
-    return language_counts(spark, data_dir, window_ms).filter(F.col("n") > threshold)
-
-
-def _english_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = english(spark, data_dir).filter(F.col("ts").isNotNull())
-    return W.words(e, ["ts"])
+    return C.common_languages(posts(spark, data_dir), threshold, window_ms)
 
 
 def word_counts(spark: SparkSession, data_dir: str, window_ms: int = WORD_WINDOW_MS) -> DataFrame:
     """Every token of English posts per 30 s event window, no length filter or threshold."""
-    return windowed_counts(_english_words(spark, data_dir), "ts", window_ms, ["word"])
-
-
-def long_word_counts(
-    spark: SparkSession, data_dir: str, window_ms: int = WORD_WINDOW_MS, min_length: int = MIN_WORD_LENGTH
-) -> DataFrame:
-    """Occurrences of long words of English posts per event window."""
-    return windowed_counts(W.long_words(_english_words(spark, data_dir), min_length), "ts", window_ms, ["word"])
+    return C.word_counts(posts(spark, data_dir), window_ms)
 
 
 def common_words(
@@ -185,38 +160,26 @@ def common_words(
     min_length: int = MIN_WORD_LENGTH,
 ) -> DataFrame:
     """Long words of English posts seen more than ``threshold`` times in a 30 s event window."""
-    return long_word_counts(spark, data_dir, window_ms, min_length).filter(F.col("n") > threshold)
-
-
-def _average(df: DataFrame, start: str) -> DataFrame:
-    return df.select(
-        start,
-        "total_words",
-        "n_posts",
-        F.try_divide(F.col("total_words").cast("double"), F.col("n_posts")).alias("avg_words"),
-    )
+    return C.common_words(posts(spark, data_dir), threshold, window_ms, min_length)
 
 
 def average_words(spark: SparkSession, data_dir: str, window_ms: int = AVERAGE_WINDOW_MS) -> DataFrame:
     """Mean words per English post for each 2 s event window holding English posts."""
-    e = W.words_per_post(english(spark, data_dir).filter(F.col("ts").isNotNull()))
-    agg = e.groupBy(bucket_start("ts", window_ms).alias("window_start")).agg(
-        F.sum("n_words").cast("bigint").alias("total_words"), F.count(F.lit(1)).alias("n_posts")
-    )
-    return _average(agg, "window_start")
+    return C.average_words(posts(spark, data_dir), window_ms)
 
 
 def average_words_filled(spark: SparkSession, data_dir: str, window_ms: int = AVERAGE_WINDOW_MS) -> DataFrame:
     """Average words for every 2 s interval of the covered span, empty ones included."""
-    per = average_words(spark, data_dir, window_ms).drop("avg_words")
+    # The totals are read twice, for the span and for the rows: keep them, so the feed is parsed once.
+    per = stage(average_words(spark, data_dir, window_ms).drop("avg_words"), "average_words")
     filled = fill_intervals(per, "window_start", window_ms, {"total_words": F.lit(0).cast("bigint"), "n_posts": F.lit(0).cast("bigint")})
-    return _average(filled, "window_start")
+    return C.with_average(filled)
 
 
 def message_counts(spark: SparkSession, data_dir: str, interval_ms: int = AVERAGE_WINDOW_MS) -> DataFrame:
     """Accepted messages per 2 s arrival interval, gaps included as 0."""
     p = posts(spark, data_dir).withColumn("arrival_ms", epoch_millis("arrival_ts"))
-    per = windowed_counts(p, "arrival_ms", interval_ms, [], start_name="interval_start")
+    per = stage(windowed_counts(p, "arrival_ms", interval_ms, [], start_name="interval_start"), "message_counts")
     return fill_intervals(per, "interval_start", interval_ms, {"n": F.lit(0).cast("bigint")})
 
 
@@ -255,7 +218,7 @@ def top_words_per_window(
     spark: SparkSession, data_dir: str, k: int = 10, window_ms: int = WORD_WINDOW_MS, min_length: int = MIN_WORD_LENGTH
 ) -> DataFrame:
     """The ``k`` most frequent long words of English posts in each 30 s event window."""
-    counts = long_word_counts(spark, data_dir, window_ms, min_length)
+    counts = C.word_counts(posts(spark, data_dir), window_ms, min_length)
     ranked = top_k(counts, ["window_start"], [F.col("n").desc(), F.col("word").asc()], k)
     return ranked.select("window_start", F.col("rank").cast("int"), "word", "n")
 

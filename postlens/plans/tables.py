@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import dedup as D
 from postlens.operators.parse import MALFORMED_COLUMNS, split_parsed
 from postlens.plans.analysis import dedup_redeliveries
-from postlens.plans.archive import archive_post_rows
+from postlens.plans.archive import latest_posts
 from postlens.plans.common import archive, feed, posts
 from postlens.sources.sinks import new_output_dir, read_latest, write_version
 
@@ -117,13 +116,14 @@ def author_profile_upsert(spark: SparkSession, data_dir: str, table_dir: str | N
     )
 
 
-def unified_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All known posts, archive and feed, one row per id; the feed row wins."""
+def unified_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes a table of all known posts, archive and feed, one row per id; the feed row wins."""
     cols = ["id", "user_id", "lang", "text", "ts"]
-    arch = archive_post_rows(D.latest_snapshots(archive(spark, data_dir))).select(
+    arch = latest_posts(archive(spark, data_dir)).select(
         *cols, F.lit("archive").alias("origin"), F.lit(0).alias("_prio")
     )
     fd = dedup_redeliveries(spark, data_dir).select(*cols, F.lit("feed").alias("origin"), F.lit(1).alias("_prio"))
     both = arch.unionByName(fd)
     best = both.groupBy("id").agg(F.max_by(F.struct("origin", *cols[1:]), F.col("_prio")).alias("_r"))
-    return best.select("id", "_r.origin", "_r.user_id", "_r.lang", "_r.text", "_r.ts")
+    rows = best.select("id", "_r.origin", "_r.user_id", "_r.lang", "_r.text", "_r.ts")
+    return spark.read.parquet(write_version(rows, out_dir or new_output_dir(spark, "unified_posts")))
