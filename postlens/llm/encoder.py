@@ -14,10 +14,14 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Pieces kept in memory by one Python worker; beyond that only recent ones stay.
 REMEMBERED = 600_000
 #: Characters encoded at a time.
-STRETCH = 1 << 20
+STRETCH = 1 << 22
 #: Runs of Latin letters and of other characters: between them every supported tokenizer
 #: cuts, but for an apostrophe and the letters outside these ranges.
 RUNS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+|[^A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -82,38 +86,48 @@ class Encoder:
             out += self.firsts[run]
         return out
 
-    def _learn(self, split: list[list[str]]) -> None:
-        here = set().union(*split)
+    def _learn(self, pieces: list[str], heads: list[str], special: list[str]) -> None:
+        """Looks up the ids of distinct ``pieces`` behind a space and of ``heads`` of texts."""
         known = self.pieces
         if len(known) > REMEMBERED:
-            known = self.pieces = {p: known[p] for p in here & known.keys()}
+            known = self.pieces = {p: known[p] for p in pieces if p in known}
             self.firsts.clear()
         others = []
-        for piece in here - known.keys():
+        for piece in [p for p in pieces if p not in known]:
             if piece.isascii() and piece.isalpha():
                 known[piece] = self._word(piece, self.space)
-            elif not piece or piece[0].isspace() or any(s in piece for s in self.special):
+            elif not piece or piece[0].isspace() or any(s in piece for s in special):
                 known[piece] = None  # may be encoded together with what stands before the space
             elif piece[0].isalpha() and max(piece) <= "\u00ff" and UNSURE.isdisjoint(piece):
                 known[piece] = self._runs(piece)
             else:
                 others.append(piece)
         known.update(zip(others, self._ids([" " + p for p in others])))
-        heads = list({p[0] for p in split} - self.firsts.keys())
-        self.firsts.update(zip(heads, self._ids(heads)))
+        new = list(set(heads) - self.firsts.keys())
+        self.firsts.update(zip(new, self._ids(new)))
 
     def _stretch(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._ids(texts)
-        split = [t.split(" ") for t in texts]
-        self._learn(split)
-        out, get = [], self.pieces.__getitem__
-        for text, pieces in zip(texts, split):
-            head = self.firsts[pieces.pop(0)]
-            try:
-                out.append(head + b"".join(map(get, pieces)))
-            except TypeError:
-                out.extend(self._ids([text]))
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = split.flatten().dictionary_encode()
+        pieces, heads = coded.dictionary.to_pylist(), [t.partition(" ")[0] for t in texts]
+        self._learn(pieces, heads, [s for s in self.special if any(s in t for t in texts)])
+        # Rows of one table of ids: the distinct pieces, then the head of each text.
+        table = [*map(self.pieces.__getitem__, pieces), *map(self.firsts.__getitem__, heads)]
+        row, first = np.array(coded.indices), np.array(split.offsets)
+        row[first[:-1]] = len(pieces) + np.arange(len(texts))
+        unsure = np.flatnonzero(np.array([ids is None for ids in table])[row])
+        table = [ids or b"" for ids in table]
+        size = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        n = size[row]
+        end = np.cumsum(n)
+        place = np.repeat((np.cumsum(size) - size)[row] - end + n, n) + np.arange(end[-1])
+        ids = np.frombuffer(b"".join(table), np.uint32)[place].tobytes()
+        cuts = (4 * np.append(0, end)[first]).tolist()
+        out = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        for k in np.unique(np.searchsorted(first, unsure, "right") - 1).tolist():
+            out[k] = self._ids([texts[k]])[0]
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -110,8 +110,8 @@ def _writer(path: str, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], [c.split()[0] for c in _BLOCKS.split(", ")])
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch[at : at + 256]
+            for at in range(0, len(batch), 1024):
+                part = batch[at : at + 1024]
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder(path).encode([t or "" for t in part["text"].to_pylist()])):
                     held.append((doc_id, np.frombuffer(ids + end, "<u4")))
                     size += len(held[-1][1])
