@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions.json import integer, member, members, text_before_parsing, truth, words_of
 from postlens.functions.time import parse_created_at, parse_epoch_ms_text
 
 _BAD = "_corrupt"
@@ -68,6 +69,20 @@ WIDE_SCHEMA = T.StructType(
     ]
 )
 
+# The payload with the JSON type of every leaf kept, for fields that count only in their own type.
+_V = T.VariantType()
+TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField("id_str", _V),
+        T.StructField("created_at", _V),
+        T.StructField("lang", _V),
+        T.StructField("user", T.StructType([T.StructField(n, _V) for n in ("id", "screen_name", "followers_count", "verified")])),
+        T.StructField("retweeted_status", _V),
+        T.StructField("entities", _V),
+        T.StructField(_BAD, _S),
+    ]
+)
+
 # Schemas for nested objects that the wide parse keeps as JSON text.
 ENTITIES_SCHEMA = T.StructType(
     [
@@ -101,6 +116,11 @@ def whole_number(c: Column) -> Column:
     return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
+def _from_json(schema: T.StructType) -> Column:
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.col("value"), schema, options)
+
+
 def parse_messages(raw: DataFrame, wide: bool = False) -> DataFrame:
     """Parse every raw message once, keeping the raw columns beside the result.
 
@@ -109,10 +129,7 @@ def parse_messages(raw: DataFrame, wide: bool = False) -> DataFrame:
     barrier: without it, filters on parsed fields are pushed below the
     projection and each one re-runs ``from_json`` on the raw text.
     """
-    schema = WIDE_SCHEMA if wide else CORE_SCHEMA
-    parsed = F.from_json(
-        F.col("value"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    )
+    parsed = _from_json(WIDE_SCHEMA if wide else CORE_SCHEMA)
     keep = [c for c in raw.columns if c != "msg_key"]
     out = raw.select(*keep, F.explode(F.array(parsed)).alias("_msg"))
     accepted = F.col("_msg").isNotNull() & F.col(f"_msg.{_BAD}").isNull()
@@ -125,7 +142,7 @@ def _post_projection(extra: list[Column]) -> list[Column]:
         F.col("feed_partition"),
         F.col("feed_offset"),
         F.col(f"{m}.id").alias("id"),
-        F.col(f"{m}.text").alias("text"),
+        text_before_parsing(F.col(f"{m}.text"), F.col("value")).alias("text"),
         F.col(f"{m}.user.id").alias("user_id"),
         F.when(F.col(f"{m}.user").isNull(), F.lit("unknown"))
         .otherwise(F.col(f"{m}.user.lang"))
@@ -190,18 +207,20 @@ def malformed_messages(raw: DataFrame) -> DataFrame:
     )
 
 
-def split_parsed(raw: DataFrame, wide: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Accepted posts and malformed rows from one parse of ``raw``.
+def parsed_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row after one parse: its post fields, ``accepted``, and ``value`` if it was refused."""
+    parsed = parse_messages(raw)
+    fields = _post_projection([F.col("arrival_ts"), F.col("_accepted").alias("accepted")])
+    return parsed.select(*fields, F.when(~F.col("_accepted"), F.col("value")).alias("value"))
+
 
-    Persist ``raw`` (or the parse) first when both are written in one job, so
-    the feed is read and parsed once.
+def split_parsed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted posts (with arrival_ts) and malformed rows of ``raw``.
+
+    Writing both parses twice; stage ``parsed_rows`` instead where that matters.
     """
-    parsed = parse_messages(raw, wide=wide)
-    good = parsed.filter(F.col("_accepted"))
-    posts_extra: list[Column] = [F.col("arrival_ts")]
-    posts = good.select(*_post_projection(posts_extra))
-    bad = parsed.filter(~F.col("_accepted")).select(*MALFORMED_COLUMNS)
-    return posts, bad
+    rows = parsed_rows(raw)
+    return rows.filter("accepted").drop("accepted", "value"), rows.filter("NOT accepted").select(*MALFORMED_COLUMNS)
 
 
 def author_language(posts: DataFrame) -> DataFrame:
@@ -231,20 +250,30 @@ def delete_status(delete_json: Column) -> Column:
     return F.from_json(delete_json, DELETE_SCHEMA).getField("status")
 
 
-def extract_fields(posts_wide: DataFrame) -> DataFrame:
-    """A wider, nested field set for each accepted message (from wide posts)."""
-    rt = repost_fields(F.col("retweeted_json"))
-    return posts_wide.select(
-        "feed_partition",
-        "feed_offset",
-        "id_str",
-        parse_created_at(F.col("created_at")).alias("created_at"),
-        "author_id",
-        "screen_name",
-        "followers_count",
-        "verified",
-        "post_lang",
-        rt.getField("id_str").alias("retweeted_id_str"),
-        hashtags(F.col("entities_json")).alias("hashtags"),
-        mention_ids(F.col("entities_json")).alias("mention_ids"),
+def extract_fields(raw: DataFrame) -> DataFrame:
+    """A wider, nested field set for each accepted message.
+
+    A field that is absent, null or of another JSON type than expected gives
+    null: a number is no screen name, and ``"true"`` is not true. Where an
+    object repeats a key, the message stays accepted with null fields.
+    """
+    rows = raw.select(*POSITION, "value", F.explode(F.array(_from_json(TYPED_SCHEMA))).alias("_msg"))
+    typed = F.col("_msg").isNotNull() & F.col(f"_msg.{_BAD}").isNull()
+    # Only what this schema refuses is parsed again, by the schema that decides.
+    core = _from_json(CORE_SCHEMA)
+    accepted = F.when(typed, True).otherwise(core.isNotNull() & core.getField(_BAD).isNull())
+    m = rows.filter(accepted).select(*POSITION, "_msg.*")
+    tags, mentions = members(F.col("entities"), "hashtags"), members(F.col("entities"), "user_mentions")
+    return m.select(
+        *POSITION,
+        words_of(F.col("id_str")).alias("id_str"),
+        parse_created_at(words_of(F.col("created_at"))).alias("created_at"),
+        integer(F.col("user.id")).alias("author_id"),
+        words_of(F.col("user.screen_name")).alias("screen_name"),
+        integer(F.col("user.followers_count")).alias("followers_count"),
+        truth(F.col("user.verified")).alias("verified"),
+        words_of(F.col("lang")).alias("post_lang"),
+        words_of(member(F.col("retweeted_status"), "id_str")).alias("retweeted_id_str"),
+        F.transform(tags, lambda t: words_of(member(t, "text"))).alias("hashtags"),
+        F.transform(mentions, lambda a: integer(member(a, "id"))).alias("mention_ids"),
     )

@@ -54,7 +54,7 @@ def malformed_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wider, nested field set for every accepted message."""
-    return P.extract_fields(posts(spark, data_dir, wide=True))
+    return P.extract_fields(feed(spark, data_dir))
 
 
 def author_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,18 +178,22 @@ def average_words_filled(spark: SparkSession, data_dir: str, window_ms: int = AV
 
 def message_counts(spark: SparkSession, data_dir: str, interval_ms: int = AVERAGE_WINDOW_MS) -> DataFrame:
     """Accepted messages per 2 s arrival interval, gaps included as 0."""
-    p = posts(spark, data_dir).withColumn("arrival_ms", epoch_millis("arrival_ts"))
+    return count_arrivals(posts(spark, data_dir), interval_ms)
+
+
+def count_arrivals(p: DataFrame, interval_ms: int = AVERAGE_WINDOW_MS) -> DataFrame:
+    """Rows per arrival interval, gaps included as 0."""
+    p = p.withColumn("arrival_ms", epoch_millis("arrival_ts"))
     per = stage(windowed_counts(p, "arrival_ms", interval_ms, [], start_name="interval_start"), "message_counts")
     return fill_intervals(per, "interval_start", interval_ms, {"n": F.lit(0).cast("bigint")})
 
 
-def post_lines(p: DataFrame) -> DataFrame:
+def post_lines(p: DataFrame, keep: tuple[str, ...] = ("feed_partition", "feed_offset")) -> DataFrame:
     """'<id> - <text>' per post, with null printed as 'null' and text unchanged."""
     from postlens.functions.text import format_nullable
 
     return p.select(
-        "feed_partition",
-        "feed_offset",
+        *keep,
         F.concat(format_nullable(F.col("id")), F.lit(" - "), format_nullable(F.col("text"))).alias("line"),
     )
 

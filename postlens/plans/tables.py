@@ -1,8 +1,8 @@
 """Jobs that land or maintain tables: typed posts, quarantine, authors, unified posts.
 
 Tables live in folders of versions (see ``postlens.sources.sinks``): a run
-writes a new complete version, and readers take the newest one. Nothing is
-deleted in place, so a failed or repeated run never loses rows.
+writes a new version, complete or (landed posts) with the new rows only.
+Nothing is deleted in place, so a failed or repeated run never loses rows.
 """
 
 from __future__ import annotations
@@ -10,53 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.parse import MALFORMED_COLUMNS, split_parsed
+from postlens.operators.parse import MALFORMED_COLUMNS, parsed_rows
 from postlens.plans.analysis import dedup_redeliveries
 from postlens.plans.archive import latest_posts
 from postlens.plans.common import archive, feed, posts
-from postlens.sources.sinks import new_output_dir, read_latest, write_version
+from postlens.sources.sinks import new_output_dir, read_latest, read_parts, stage, write_version
 
 LANDED_COLUMNS = ["feed_partition", "feed_offset", "arrival_ts", "id", "user_id", "lang", "text", "ts"]
 POSITION = ["feed_partition", "feed_offset"]
 
 
-def land_feed(raw: DataFrame, posts_base: str, quarantine_base: str) -> tuple[str, str]:
+def land_feed(raw: DataFrame, posts_base: str, quarantine_base: str) -> None:
     """Land raw messages into a typed posts table and a quarantine, once per position.
 
-    Positions already present in the newest version of either table are not
-    written again, so rerunning over the same or a longer feed adds exactly
-    the new positions. Each run writes a new version holding the previous
-    rows plus the new ones.
+    Each run adds a part with the positions that neither table holds yet, so a
+    rerun over the same feed adds nothing and one over a longer feed its new
+    rows only. ``read_parts`` reads a table. A run that stops between its two
+    parts is completed by the next.
     """
     spark = raw.sparkSession
-    prev_posts = read_latest(spark, posts_base)
-    prev_bad = read_latest(spark, quarantine_base)
-    # Copies of a position are identical rows, so they are accepted or
-    # rejected alike; deduplicating after the parse shuffles the typed
-    # columns instead of the raw JSON text.
-    good, bad = split_parsed(raw)
-    good = good.select(*LANDED_COLUMNS).dropDuplicates(POSITION)
-    bad = bad.select(*MALFORMED_COLUMNS).dropDuplicates(POSITION)
-    if prev_posts is not None or prev_bad is not None:
-        seen = None
-        for prev in (prev_posts, prev_bad):
-            if prev is not None:
-                part = prev.select(*POSITION)
-                seen = part if seen is None else seen.unionByName(part)
-        good = good.join(seen, POSITION, "left_anti")
-        bad = bad.join(seen, POSITION, "left_anti")
-    if prev_posts is not None:
-        good = prev_posts.select(*LANDED_COLUMNS).unionByName(good)
-    if prev_bad is not None:
-        bad = prev_bad.select(*MALFORMED_COLUMNS).unionByName(bad)
-    return write_version(good, posts_base), write_version(bad, quarantine_base)
+    # Copies of a position are equal rows. Finding them after the parse shuffles
+    # typed columns in place of the JSON text.
+    rows = parsed_rows(raw).dropDuplicates(POSITION)
+    landed = [t for t in (read_parts(spark, posts_base), read_parts(spark, quarantine_base)) if t is not None]
+    for table in landed:
+        rows = rows.join(table.select(*POSITION), POSITION, "left_anti")
+    new = stage(rows, "landing")
+    if len(landed) < 2 or not new.isEmpty():
+        write_version(new.filter("accepted").select(*LANDED_COLUMNS), posts_base)
+        write_version(new.filter("NOT accepted").select(*MALFORMED_COLUMNS), quarantine_base)
 
 
 def land_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the feed as typed posts plus a quarantine; returns the landed posts."""
     base = out_dir or new_output_dir(spark, "land_posts")
-    posts_dir, _ = land_feed(feed(spark, data_dir), f"{base}/posts", f"{base}/quarantine")
-    return spark.read.parquet(posts_dir)
+    land_feed(feed(spark, data_dir), f"{base}/posts", f"{base}/quarantine")
+    return read_parts(spark, f"{base}/posts")
 
 
 def author_profiles(p: DataFrame) -> DataFrame:

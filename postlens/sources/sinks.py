@@ -52,19 +52,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Newest complete version folder under ``base``, or None if there is none."""
+def complete_versions(spark: SparkSession, base: str) -> list[str]:
+    """All complete version folders under ``base``, oldest first."""
     fs, jpath = _fs(spark, base)
     if not fs.exists(jpath):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
-        if name.startswith(_VERSION_PREFIX) and _exists(spark, f"{base}/{name}/_SUCCESS"):
-            return f"{base}/{name}"
-    return None
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+    return [f"{base}/{n}" for n in names if n.startswith(_VERSION_PREFIX) and _exists(spark, f"{base}/{n}/_SUCCESS")]
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Newest complete version folder under ``base``, or None if there is none."""
+    return next(reversed(complete_versions(spark, base)), None)
+
+
+def read_parts(spark: SparkSession, base: str) -> DataFrame | None:
+    """A table whose versions each hold new rows only: all of them together, or None."""
+    folders = complete_versions(spark, base)
+    return spark.read.parquet(*folders) if folders else None
 
 
 def _next_number(spark: SparkSession, base: str) -> int:

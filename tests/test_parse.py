@@ -112,3 +112,34 @@ def test_hashtag_pairs_count_a_post_once(spark):
     rows = [post(1, "x", "en", 7, 1000, id_str="1", entities=tags("B", "a", "A", "c")), post(1, "x", "en", 7, 1000, id_str="1", entities=tags("a", "b")), post(2, "x", "en", 7, 1000, id_str="2", entities=tags("b", "a")), post(3, "x", "en", 7, 1000, id_str="3")]
     folder = write_feed(spark, [(0, k, 0, r) for k, r in enumerate(rows)])
     assert {tuple(r) for r in feed.hashtag_cooccurrence(spark, folder).collect()} == {(0, "a", "b", 2), (0, "a", "c", 1), (0, "b", "c", 1)}
+
+
+def test_text_of_another_type_stays_as_written(spark):
+    # Made-up messages whose text is no string, next to strings that look like it.
+    written = ['{"a": 1.50, "b":["😂 ]}", 2]}', "[ ]", "1.50", "true"]
+    values = ['{"q":{"text":7},"text":' + w + ',"user":null}' for w in written]
+    values += ['{"id":1,"text":"{ 5 }"}', '{"id":2,"text":"1.50"}', '{"retweeted_status":{"text":5}}']
+    folder = write_feed(spark, [(0, k, 0, v) for k, v in enumerate(values)])
+    got = {r.feed_offset: r.text for r in feed.parse_posts(spark, folder).collect()}
+    assert [got[k] for k in range(len(values))] == [*written, "{ 5 }", "1.50", None]
+
+
+def test_fields_of_another_type_are_null(spark):
+    # Made-up messages: all fields in their own type, all in another, odd nesting, a repeated key.
+    right = (
+        '{"id_str":"1","created_at":"Mon Mar 02 08:00:00 +0000 2026","lang":"en","user":{"id":7,"screen_name":"ann","followers_count":5,"verified":true},'
+        '"retweeted_status":{"id_str":"9"},"entities":{"hashtags":[{"text":"A"},{}],"user_mentions":[{"id":4},{"id":null}]}}'
+    )
+    wrong = (
+        '{"id_str":1,"created_at":5,"lang":["en"],"user":{"id":"7","screen_name":{"a":1},"followers_count":"5","verified":"true"},'
+        '"retweeted_status":{"id_str":9},"entities":{"hashtags":[{"text":3}],"user_mentions":[{"id":"4"}]}}'
+    )
+    odd = '{"id_str":"3","user":null,"retweeted_status":"x","entities":{"hashtags":{},"user_mentions":[]}}'
+    repeated = '{"id_str":"4","entities":{"a":1,"a":2}}'
+    folder = write_feed(spark, [(0, k, 0, v) for k, v in enumerate([right, wrong, odd, repeated, '{"user":5}'])])
+    rows = {r.feed_offset: tuple(r)[2:] for r in feed.extract_fields(spark, folder).collect()}
+    assert set(rows) == {0, 1, 2, 3}
+    assert rows[0][0] == "1" and rows[0][1] is not None
+    assert rows[0][2:] == (7, "ann", 5, True, "en", "9", ["A", None], [4, None])
+    assert rows[1] == (None,) * 8 + ([None], [None])
+    assert rows[2] == ("3",) + (None,) * 8 + ([],)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from postlens.plans import tables
 from postlens.plans.analysis import apply_delete_notices, dedup_redeliveries, delete_notice_report, sample_posts
-from postlens.sources.sinks import read_latest, write_version
-from tests.feeds import post, write_feed
+from postlens.sources.feed import ARCHIVE_SCHEMA
+from postlens.sources.sinks import read_latest, read_parts, write_version
+from tests.feeds import at_ms, post, write_feed
 
 
 def test_land_posts_rerun_adds_nothing(spark, data_root):
@@ -97,3 +98,37 @@ def test_archive_latest_snapshot(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/odd/post_archive.parquet")
     latest = raw.groupBy("id").agg(F.max("landed_at").alias("landed_at"))
     assert a.join(latest, ["id", "landed_at"]).count() == a.count()
+
+
+def test_landing_a_grown_feed_writes_the_new_rows_only(spark):
+    # Made-up messages; one is deliberately broken and one position is landed twice.
+    rows = [(0, 0, 0, post(1, "a", "en", 7, 1000)), (0, 0, 0, post(1, "a", "en", 7, 1000)), (0, 1, 5, "{broken"), (1, 0, 9, post(2, "b", "en", 7, 1000))]
+    out = tempfile.mkdtemp(prefix="postlens-grown-")
+    tables.land_posts(spark, write_feed(spark, rows[:3]), out_dir=out)
+    whole = tables.land_posts(spark, write_feed(spark, rows), out_dir=out)
+    assert sorted(r.id for r in whole.collect()) == ["1", "2"]
+    assert [r.id for r in read_latest(spark, f"{out}/posts").collect()] == ["2"]
+    assert [r.value for r in read_parts(spark, f"{out}/quarantine").collect()] == ["{broken"]
+
+
+def test_a_notice_removes_a_post_that_arrives_in_a_later_run(spark):
+    notice = '{"delete":{"status":{"id":5,"id_str":"5","user_id":9}}}'
+    out = tempfile.mkdtemp(prefix="postlens-deleted-")
+    apply_delete_notices(spark, write_feed(spark, [(0, 0, 1, notice), (0, 1, 2, post(6, "keep", "en", 9, 1))]), out_dir=out)
+    left = apply_delete_notices(spark, write_feed(spark, [(0, 2, 3, post(5, "gone", "en", 9, 1)), (0, 3, 4, post(6, "again", "en", 9, 1))]), out_dir=out)
+    assert [(r.id, r.text) for r in left.collect()] == [("6", "keep")]
+
+
+def test_later_snapshots_are_merged_by_post(spark):
+    from postlens.plans.archive import archive_latest_snapshots
+
+    def landed(*snapshots):
+        folder = tempfile.mkdtemp(prefix="postlens-dump-")
+        rows = [{"id": i, "landed_at": at_ms(t), "retweet_count": n} for i, t, n in snapshots]
+        spark.createDataFrame(rows, ARCHIVE_SCHEMA).write.parquet(f"{folder}/post_archive.parquet")
+        return folder
+
+    table = tempfile.mkdtemp(prefix="postlens-snapshots-")
+    archive_latest_snapshots(spark, landed((1, 10, 3), (1, 10, 3), (2, 10, 1)), table_dir=table)
+    merged = archive_latest_snapshots(spark, landed((1, 10, 3), (1, 20, 8), (3, 5, 0)), table_dir=table)
+    assert {(r.id, r.retweet_count, r.n_snapshots) for r in merged.collect()} == {(1, 8, 2), (2, 1, 1), (3, 0, 1)}
