@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return similarity_join.keep_one(docs)
+    """One document of each group whose five-word shingles overlap by 80 % or more."""
+    return similarity_join.keep_one(docs, words=5, percent=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ equal sets, so exact copies cost one row each and no pair.
 
 1. Classes that may link meet in tiles: a tile key is made of a few minimum
    hashes of the set. Two sets of Jaccard 0.9 share none of the ``TILES`` keys
-   with a chance below 1e-11.
+   with a chance below 1e-11, two of Jaccard 0.8 with one below 1e-6.
 2. Each class is compared with one hub of each of its tiles, then, where a tile
    still holds several groups, with another hub drawn at random for each tile. This
    links groups of near copies with a number of comparisons linear in their size.

@@ -15,6 +15,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from postlens.llm import decontamination, fingerprints, language_model, packing, pseudonyms, sharding, similarity_join, token_counts, token_files, toxicity
 
 WORDS = "amber birch cedar delta ember flint grove haven inlet jetty knoll larch maple north olive pearl quartz river stone thorn umber vale willow yarrow zephyr".split()
@@ -89,6 +90,15 @@ def test_jaccard_groups_match_all_pairs(docs, rows, empty):
     assert similarity_join.near_duplicates(empty).count() == 0
 
 
+def test_pipeline_drops_copies_with_a_likeness_just_over_80_percent(spark):
+    base = prose(8, 50)
+    near = base.replace(base.split()[25], "Changed", 1)
+    a, b = shingles(base, 5), shingles(near, 5)
+    assert 0.8 <= len(a & b) / len(a | b) < 0.81
+    docs = spark.createDataFrame([(1, base), (2, near), (3, prose(9, 50))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_fingerprints_estimate_likeness(docs, rows, empty):
     got = {r.doc_id: r for r in fingerprints.compare_edited(docs).where("doc_id IS NOT NULL").collect()}
     a, b = rows[0][1], rows[1][1]
