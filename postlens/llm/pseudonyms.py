@@ -33,10 +33,12 @@ PATTERNS = {
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4})(?![0-9/-])",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "card": r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9-])",
+    "card": r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})|\([0-9]{2,4}\)|[0-9]{3}(?=[.-]))[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])|(?<![0-9A-Za-z])\+[0-9]{8,15}(?![0-9])",
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
+_EACH = {k: re.compile(p) for k, p in PATTERNS.items()}
+_GROUP = re.compile("[0-9A-Z]+")
 #: Every value holds a digit or an at sign; only their surroundings are searched.
 _HINT = re.compile("[0-9@]+")
 AROUND = 48
@@ -109,7 +111,7 @@ def _date(text: str, key: bytes) -> str | None:
 @lru_cache(maxsize=50_000)
 def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     """The pseudonym of a value found as ``kind``; None if it isn't a valid one."""
-    digits = "".join(x for x in text if x.isdigit())
+    digits = _digits(text)
     if kind == "email":
         name, _, host = text.rpartition("@")
         return f"{_spelled(name, key, kind)}@{host}"
@@ -158,7 +160,45 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
 def _found(text: str) -> Iterator[re.Match]:
     for start, end in _stretches(text):
         while found := _ANY.search(text, start, end):
-            start = (yield found) or found.end()
+            start = yield found
+
+
+def _digits(text: str) -> str:
+    return "".join(x for x in text if x.isdigit())
+
+
+def _card_size(digits: str) -> int:
+    """How many digits cards with these first ones usually have."""
+    return 15 if digits[:2] in ("34", "37") else 14 if digits[:2] in ("30", "36", "38") else 16
+
+
+def _spans(kind: str, found: re.Match) -> list[tuple[int, int]]:
+    """Where in ``found`` the value may stand, likeliest first: a short number or word beside it can look like a part."""
+    if kind == "secret":
+        return [found.span(next((g for g in range(1, 4) if found[g]), 0))]
+    start, text = found.start(), found.string
+    if kind not in ("iban", "card"):
+        return [found.span()]
+    groups = [m.span() for m in _GROUP.finditer(text, start, found.end())]
+    heads = [(start, end) for _, end in reversed(groups)]
+    if kind == "iban":
+        return [(a, b) for a, b in heads if len(text[a:b].replace(" ", "")) >= 15 or b == found.end()]
+    parts = [(a, b) for k, (a, _) in enumerate(groups) for _, b in groups[k:]]
+    usual = [(a, b) for a, b in parts if len(d := _digits(text[a:b])) == _card_size(d)]
+    return usual + [(a, b) for a, b in heads if len(_digits(text[a:b])) >= 13]
+
+
+def _value(found: re.Match, key: bytes) -> tuple[str, int, int, str] | None:
+    """The kind, start, end and pseudonym of the valid value in ``found``, or of a later kind that begins there too."""
+    kinds = list(PATTERNS)
+    first = found.lastgroup if found.lastgroup in PATTERNS else next(k for k in kinds if found[k])
+    for kind in kinds[kinds.index(first) :]:
+        if match := _EACH[kind].match(found.string, found.start(), found.endpos):
+            for start, end in _spans(kind, match):
+                new = pseudonym(kind, found.string[start:end], key)
+                if new is not None:
+                    return kind, start, end, new
+    return None
 
 
 def replace_values(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
@@ -167,18 +207,16 @@ def replace_values(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int
     search = _found(text)
     found = next(search, None)
     while found:
-        kind = found.lastgroup if found.lastgroup in PATTERNS else next(k for k in PATTERNS if found[k])
-        group = next((g for g in range(found.re.groupindex[kind] + 1, found.re.groupindex[kind] + 4) if found[g]), 0) if kind == "secret" else 0
-        new = pseudonym(kind, found[group], key)
-        at = None
-        if new is None:  # look again from the next word or number on
+        value = _value(found, key)
+        if value is None:  # look again from the next word or number on
             at = found.start() + 1
             while at < found.end() and text[at - 1].isalnum() and text[at].isalnum():
                 at += 1
         else:
-            out += text[end : found.start(group)], new
-            end = found.end(group)
-            spans.append((kind, found.start(group), end))
+            kind, start, at, new = value
+            out += text[end:start], new
+            end = at
+            spans.append((kind, start, end))
         try:
             found = search.send(at)
         except StopIteration:

@@ -197,3 +197,22 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert card != "4111111111111111" and pseudonyms.luhn_digit(card[:-1]) == card[-1]
     assert re.fullmatch(r"born \d{4}-\d\d-\d\d, Version 2\.0\. of 12345", got[2]) and "1987-02-28" not in got[2] and got[3:] == [None, ""]
     assert {pseudonyms.permute(k, 1000, b"k", "test") for k in range(1000)} == set(range(1000))
+
+
+@pytest.mark.parametrize("text, value", [
+    ("card 4111111111111111 12/27", "4111111111111111"),
+    ("card 4111 1111 1111 1111 123", "4111 1111 1111 1111"),
+    ("card 4111-1111-1111-1111-1234.", "4111-1111-1111-1111"),
+    ("card 4111111111111111 2027-01-31", "4111111111111111"),
+    ("no. 123 4111 1111 1111 1111", "4111 1111 1111 1111"),
+    ("card 3782 822463 10005 1234", "3782 822463 10005"),
+    ("AT61 1904 3002 3457 3201 EUR", "AT61 1904 3002 3457 3201"),
+    ("AT611904300234573201 EUR 20", "AT611904300234573201"),
+    ("DE89 3704 0044 0532 0130 00 BANK", "DE89 3704 0044 0532 0130 00"),
+])
+def test_card_and_account_numbers_end_before_what_follows(text, value):
+    # Publicly known example numbers, not real accounts.
+    new, spans = pseudonyms.replace_values(text, b"key")
+    kind, start, end = spans[0]
+    assert kind == ("iban" if value[0].isalpha() else "card") and text[start:end] == value
+    assert new[start:end] == pseudonyms.pseudonym(kind, value, b"key") != value
