@@ -34,7 +34,7 @@ PATTERNS = {
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})|\([0-9]{2,4}\)|[0-9]{3}(?=[.-]))[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])|(?<![0-9A-Za-z])\+[0-9]{8,15}(?![0-9])",
+    "phone": r"(?<![0-9A-Za-z])(?:\([0-9]{2,4}\)|[0-9]{3}(?=[.-]))[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])|(?<![0-9A-Za-z])\+[0-9](?:(?:[ .-]?\(|\)[ .-]?|[ .-])?[0-9]){7,14}(?![0-9])",
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
 _EACH = {k: re.compile(p) for k, p in PATTERNS.items()}
@@ -42,6 +42,8 @@ _GROUP = re.compile("[0-9A-Z]+")
 #: Every value holds a digit or an at sign; only their surroundings are searched.
 _HINT = re.compile("[0-9@]+")
 AROUND = 48
+#: Digits of a phone number after its country code, where all numbers of a country have the same.
+_PHONE_SIZES = {"1": 10, "7": 10, "30": 10, "31": 9, "33": 9, "34": 9, "41": 9, "45": 8, "47": 8, "48": 9, "351": 9, "420": 9}
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -172,11 +174,35 @@ def _card_size(digits: str) -> int:
     return 15 if digits[:2] in ("34", "37") else 14 if digits[:2] in ("30", "36", "38") else 16
 
 
+def _phone_end(found: re.Match) -> int:
+    """Where the phone number in ``found`` ends: other numbers may follow it."""
+    text, start, end = found.string, found.start(), found.end()
+    if text[start] != "+":
+        return end
+    cuts = [m.end() for m in re.compile(r"[0-9]+").finditer(text, start, end)]
+    digits = _digits(found[0])
+    code = next((c for c in _PHONE_SIZES if digits.startswith(c)), None)
+    if code:
+        size = len(code) + _PHONE_SIZES[code] + ("(0)" in found[0])
+        return next((c for c in cuts if len(_digits(text[start:c])) == size), end)
+    for cut in cuts[:-1]:
+        if len(_digits(text[start:cut])) >= 8 and any(_starts_value(kind, text, cut + 1, found.endpos) for kind in ("iban", "date", "address", "ssn", "card")):
+            return cut
+    return end
+
+
+def _starts_value(kind: str, text: str, at: int, stop: int) -> bool:
+    found = _EACH[kind].match(text, at, stop)
+    return bool(found) and any(a == at and pseudonym(kind, text[a:b], b"") for a, b in _spans(kind, found))
+
+
 def _spans(kind: str, found: re.Match) -> list[tuple[int, int]]:
     """Where in ``found`` the value may stand, likeliest first: a short number or word beside it can look like a part."""
     if kind == "secret":
         return [found.span(next((g for g in range(1, 4) if found[g]), 0))]
     start, text = found.start(), found.string
+    if kind == "phone":
+        return [(start, _phone_end(found))]
     if kind not in ("iban", "card"):
         return [found.span()]
     groups = [m.span() for m in _GROUP.finditer(text, start, found.end())]

@@ -216,3 +216,27 @@ def test_card_and_account_numbers_end_before_what_follows(text, value):
     kind, start, end = spans[0]
     assert kind == ("iban" if value[0].isalpha() else "card") and text[start:end] == value
     assert new[start:end] == pseudonyms.pseudonym(kind, value, b"key") != value
+
+
+@pytest.mark.parametrize("text, value", [
+    ("Tel. +33 1 23 45 67 89", "+33 1 23 45 67 89"),
+    ("Tel. +33 1 23 45 67 89 10 fois", "+33 1 23 45 67 89"),
+    ("Tel. +49 30 1234567, ab 9", "+49 30 1234567"),
+    ("Tel. +49 (0)30 1234567", "+49 (0)30 1234567"),
+    ("Tel. +49 30 1234567 4111 1111 1111 1111", "+49 30 1234567"),
+    ("Tel. +34 612 34 56 78.", "+34 612 34 56 78"),
+    ("call +1 (553) 555-5580 12 times", "+1 (553) 555-5580"),
+    ("call +15535555580", "+15535555580"),
+    ("call (553) 555-5580", "(553) 555-5580"),
+])
+def test_phone_numbers_in_any_grouping(text, value):
+    # Made-up numbers.
+    new, spans = pseudonyms.replace_values(text, b"key")
+    kind, start, end = spans[0]
+    assert kind == "phone" and text[start:end] == value and new[start:end] != value
+    assert re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", text)
+    assert [s[0] for s in spans[1:]] == ["card"] * ("4111" in text)
+
+
+def test_too_few_digits_are_no_phone_number():
+    assert pseudonyms.replace_values("up +12 34 56 and +1 2", b"key") == ("up +12 34 56 and +1 2", [])
