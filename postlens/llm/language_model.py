@@ -1,22 +1,23 @@
 """A hashed maximum-entropy language model over words.
 
-The next word is predicted in two softmax steps, first its class, then the word
-within the class, so that a step sums over dozens of outcomes, not the vocabulary.
-Both are log-linear in hashed features: the word before, the one before that (a
-skip feature), and the two together. The most frequent words have a place in a
-class. All others share one class, within which a word counts by its discounted
-frequency; words never seen in training are together one outcome of it.
+All words of the training texts are leaves of a binary tree, placed by their hash,
+whose depth follows from their number. A word's probability is the product of the
+decisions on its way down, times its share of the leaf where several words meet.
+Each decision is log-linear: it starts from the frequencies below it and adds hashed
+weights for the word before, the one before that (a skip feature), and the two
+together. So every word is predicted from its context, at a cost that grows with the
+logarithm of the vocabulary; the number of weights grows with the vocabulary.
+Words never seen in training are together one outcome.
 
 1. Words are counted over all training texts.
-2. Every task goes once over its training texts in batches of gradient steps and
-   returns its change of the weights; the changes are averaged in a tree.
+2. Every learner goes once over its training texts in batches of gradient steps and
+   returns its weights; they are averaged in a tree, each by how often it was used.
 3. All texts are scored in numpy batches. Frequent words find their count in a
    table of fixed size, all others by a join.
 """
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,14 +31,14 @@ from pyspark.sql import types as T
 from postlens.llm.text_arrays import mix, stretches, word_hashes
 from postlens.sources.sinks import stage
 
-CLASSES, MEMBERS = 24, 24
-#: Buckets of the features: last word, skipped word, both (class step); last word (word step).
-BUCKETS, WORD_BUCKETS = (1024, 512, 2048), 256
+#: Weights for each leaf of the tree, as a power of two.
+SPREAD = 3
 #: Words whose counts every task holds; the counts of all others are joined.
 TABLE = 200_000
-BATCH, RATE, CALM = 1 << 12, 1.0, 24.0
-#: What each rare word's count lends to words never seen.
-DISCOUNT = 0.7
+BATCH, RATE = 1 << 10, 0.3
+#: Weights sent in one row.
+SLICE = 1 << 20
+_NODE, _ROW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 END = np.uint64(0xE0F)
 
 
@@ -53,93 +54,55 @@ def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield row, out, np.concatenate([[0], ends + 1])
 
 
-def _softmax(z: np.ndarray) -> np.ndarray:
-    np.exp(z, out=z)  # the weights stay small: each step is bounded
-    z /= z.sum(axis=1, keepdims=True)
-    return z
-
-
-def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """One calm gradient step for each row of ``target`` named in ``rows``."""
-    order = np.argsort(rows.astype(np.int16), kind="stable")
-    at = rows[order]
-    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    count = np.diff(np.append(first, len(at)))
-    target[at[first]] += RATE * np.add.reduceat(values[order], first, axis=0) / (count + CALM)[:, None]
-
-
 class Model:
-    """The weights. ``words`` are the sorted hashes of the words with a place, most frequent places first."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
-        n = min(len(words), CLASSES * MEMBERS)
-        order = np.argsort(-counts.astype(np.int64), kind="stable")[:n]
-        by_hash = np.argsort(words[order])
-        self.words, self.place = words[order][by_hash], by_hash
-        frequency = np.zeros(CLASSES * MEMBERS)
-        frequency[:n] = counts[order]
-        frequency = frequency.reshape(CLASSES, MEMBERS)
-        each = np.append(frequency.sum(axis=1), max(total - frequency.sum(), 0)) + 0.5
-        self.class_bias = np.log(each / each.sum()).astype(np.float32)
-        self.word_bias = np.log((frequency + 1e-6) / (frequency + 1e-6).sum(axis=1, keepdims=True)).astype(np.float32)
-        self.class_weights = np.zeros((sum(BUCKETS), CLASSES + 1), np.float32)
-        self.word_weights = np.zeros((WORD_BUCKETS * CLASSES, MEMBERS), np.float32)
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each word; -1 without one."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.place[at], -1)
-
-    def _features(self, words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        """The feature rows of each token."""
+    """The tree and its weights. ``mass`` has the training tokens of each leaf."""
+
+    def __init__(self, mass: np.ndarray, unseen: float):
+        self.mass, self.unseen = mass.astype(np.float32), unseen
+        self.depth = len(mass).bit_length() - 1
+        self.bias = np.zeros(len(mass), np.float32)
+        for level in range(self.depth - 1, -1, -1):
+            sides = np.maximum(mass.reshape(-1, 2), 1e-9)
+            self.bias[1 << level : 2 << level] = np.log(sides[:, 1] / sides[:, 0])
+            mass = mass.reshape(-1, 2).sum(axis=1)
+        self.bits = self.depth + SPREAD
+        self.weights = np.zeros(0, np.float16)
+
+    def leaves(self, words: np.ndarray) -> np.ndarray:
+        return words >> np.uint64(64 - self.depth)
+
+    def _contexts(self, words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+        """The features of each token: last word, skipped word, both."""
         last, skip = np.full_like(words, END), np.full_like(words, END)
         last[1:], skip[2:] = words[:-1], words[:-2]
         last[first[:-1]] = END
         skip[first[:-1]] = END
         after = first[:-1] + 1
         skip[after[after < first[1:]]] = END
-        a = (last % np.uint64(BUCKETS[0])).astype(np.int64)
-        b = (skip % np.uint64(BUCKETS[1])).astype(np.int64) + BUCKETS[0]
-        c = (mix(last * np.uint64(3) + skip) % np.uint64(BUCKETS[2])).astype(np.int64) + BUCKETS[0] + BUCKETS[1]
-        return [a, b, c, (last % np.uint64(WORD_BUCKETS)).astype(np.int64) * CLASSES]
-
-    def log_scores(self, words: np.ndarray, first: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each token's probability (of the rare class, for rare words), and its place."""
-        place = self.places(words)
-        *context, word_rows = self._features(words, first)
+        return [last, mix(skip + np.uint64(1)), mix(last * np.uint64(3) + skip)]
+
+    def log_scores(self, words: np.ndarray, first: np.ndarray, weights: np.ndarray, uses: np.ndarray | None = None) -> np.ndarray:
+        """log10 of the probability of each token's leaf over its tokens in training. With ``uses``, learns ``weights``."""
+        contexts, leaves = self._contexts(words, first), self.leaves(words)
+        down = np.arange(self.depth, 0, -1, dtype=np.uint64)[:, None]
         out = np.zeros(len(words))
         for k in range(0, len(words), BATCH):
             cut = slice(k, k + BATCH)
-            spot = place[cut]
-            wanted = np.where(spot >= 0, spot // MEMBERS, CLASSES)
-            rows = [c[cut] for c in context]
-            z = self.class_weights.take(rows[0], axis=0)
-            for r in rows[1:]:
-                z += self.class_weights.take(r, axis=0)
-            z += self.class_bias
-            p = _softmax(z)
-            at = np.arange(len(spot))
-            out[cut] = np.log10(p[at, wanted])
-            known = np.flatnonzero(spot >= 0)
-            inner, member = word_rows[cut][known] + wanted[known], spot[known] % MEMBERS
-            z = self.word_weights.take(inner, axis=0)
-            z += self.word_bias.take(wanted[known], axis=0)
-            q = _softmax(z)
-            at_known = np.arange(len(known))
-            out[k + known] += np.log10(q[at_known, member])
-            if learn:
-                p *= -1
-                p[at, wanted] += 1
-                p /= len(rows)
-                for r in rows:
-                    _add_rows(self.class_weights, r, p)
-                q *= -1
-                q[at_known, member] += 1
-                if len(known):
-                    _add_rows(self.word_weights, inner, q)
-        return out, place
+            path = leaves[cut] | np.uint64(1 << self.depth)
+            node, side = path >> down, (path >> (down - np.uint64(1)) & np.uint64(1)).astype(np.float32)
+            z, salt = self.bias.take(node.astype(np.int64)), node * _NODE
+            rows = [(((salt ^ c[cut]) * _ROW) >> np.uint64(64 - self.bits)).astype(np.int64) for c in contexts]
+            for r in rows:
+                z += weights.take(r)
+            np.clip(z, -30, 30, out=z)
+            if uses is None:
+                out[cut] = -np.log1p(np.exp(np.where(side > 0, -z, z))).sum(axis=0) / np.log(10)
+                continue
+            step = ((side - 1 / (1 + np.exp(-z))) * np.float32(RATE)).ravel()
+            for r in (r.ravel() for r in rows):
+                np.add.at(uses, r, np.float32(1))
+                np.add.at(weights, r, step / np.sqrt(uses.take(r) + np.float32(1)))
+        return out - np.log10(np.maximum(self.mass[leaves.astype(np.int64)], 1)) + np.log10(1 - self.unseen)
 
 
 @dataclass
@@ -153,11 +116,6 @@ class Fitted:
     total: int
     distinct: int
 
-    def rare_mass(self) -> tuple[int, int]:
-        """Tokens and words in training without a place in the model."""
-        placed = self.counts[np.isin(self.words, self.model.words)]
-        return self.total - int(placed.sum()), self.distinct - len(placed)
-
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -166,18 +124,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 
 
-def _sum_changes(rows: pd.DataFrame) -> pd.DataFrame:
-    total = np.zeros(len(rows["change"].iloc[0]) // 4, np.float32)
-    for change in rows["change"]:
-        total += np.frombuffer(change, np.float32)
-    return pd.DataFrame({"change": [total.tobytes()], "weight": [float(rows["weight"].sum())]})
+def _averaged(rows: pd.DataFrame) -> pd.DataFrame:
+    """The mean of some learners' weights; ``uses`` has the square roots, which fit 16 bits."""
+    total = uses = np.float32(0)
+    for w, u in zip(rows["weights"], rows["uses"]):
+        u = np.square(np.frombuffer(u, np.float16).astype(np.float32))
+        total, uses = total + u * np.frombuffer(w, np.float16), uses + u
+    mean = (total / np.maximum(uses, 1)).astype(np.float16)
+    return pd.DataFrame({"slice": [rows["slice"].iloc[0]], "weights": [mean.tobytes()], "uses": [np.sqrt(uses).astype(np.float16).tobytes()]})
 
 
 def fit(texts: DataFrame) -> Fitted:
     """Train on the ``text`` column of ``texts``. Null texts are empty: only their end is counted."""
     texts = texts.select("text")
     counts = stage(texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, distinct, single = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    depth = max(1, distinct.bit_length())
+    masses = counts.groupBy(F.shiftrightunsigned("word", 64 - depth).alias("leaf")).agg(F.sum("n").alias("n")).toArrow()
+    mass = np.zeros(1 << depth)
+    mass[masses["leaf"].to_numpy()] = masses["n"].to_numpy()
     # The least count of a frequent word, so that the table keeps its size.
     least = 1
     while counts.where(F.col("n") >= least).count() > TABLE:
@@ -186,29 +151,30 @@ def fit(texts: DataFrame) -> Fitted:
     words, n = table["word"].to_numpy().astype(np.uint64), table["n"].to_numpy()
     order = np.argsort(words)
     words, n = words[order], n[order]
-    start = Model(words, n, total)
-    shared = texts.sparkSession.sparkContext.broadcast(start)  # of fixed size
+    model = Model(mass, (single + 0.5) / (total + 1))
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        model, seen = copy.deepcopy(shared.value), 0
+        model = shared.value
+        weights, uses = np.zeros(1 << model.bits, np.float32), np.zeros(1 << model.bits, np.float32)
         for batch in batches:
             for _, found, first in tokens(batch["text"]):
-                model.log_scores(found, first, learn=True)
-                seen += len(found)
-        if seen:
-            change = np.concatenate([model.class_weights.ravel(), model.word_weights.ravel()]) * np.float32(seen)
-            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() % 16], pa.int32()), pa.array([change.tobytes()], pa.binary()), pa.array([float(seen)])], ["part", "change", "weight"])
-
-    changes = texts.mapInArrow(learn, "part int, change binary, weight double")
-    sums = changes.groupBy("part").applyInPandas(_sum_changes, "change binary, weight double").collect()  # 16 rows at most
-    if sums:
-        mean = np.sum([np.frombuffer(s["change"], np.float32) for s in sums], axis=0) / sum(s["weight"] for s in sums)
-        cut = start.class_weights.size
-        start.class_weights = mean[:cut].astype(np.float32).reshape(start.class_weights.shape)
-        start.word_weights = mean[cut:].astype(np.float32).reshape(start.word_weights.shape)
-    return Fitted(start, words, n, counts.where(F.col("n") < least), total, distinct)
+                model.log_scores(found, first, weights, uses)
+        part = TaskContext.get().partitionId() % 16
+        for k in range(0, len(weights), SLICE):
+            sent = weights[k : k + SLICE].astype(np.float16).tobytes(), np.sqrt(uses[k : k + SLICE]).astype(np.float16).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([k // SLICE], pa.int32()), pa.array([part], pa.int32()), *(pa.array([x], pa.binary()) for x in sent)], ["slice", "part", "weights", "uses"])
+
+    # One learner a core: each sends weights for the whole vocabulary.
+    learnt = texts.coalesce(context.defaultParallelism).mapInArrow(learn, "slice int, part int, weights binary, uses binary")
+    schema = "slice int, weights binary, uses binary"
+    means = learnt.groupBy("slice", "part").applyInPandas(_averaged, schema).groupBy("slice").applyInPandas(_averaged, schema)
+    slices = dict(means.select("slice", "weights").collect())
+    model.weights = np.concatenate([np.frombuffer(slices[k], np.float16) for k in sorted(slices)]) if slices else np.zeros(1 << model.bits, np.float16)
+    return Fitted(model, words, n, counts.where(F.col("n") < least), total, distinct)
 
 
 def score(docs: DataFrame, fitted: Fitted) -> DataFrame:
@@ -219,44 +185,45 @@ def score(docs: DataFrame, fitted: Fitted) -> DataFrame:
     end alone. In both, all words never seen are one outcome.
     """
     kept = [c for c in docs.columns if c != "text"]
-    rare_tokens, rare_words = fitted.rare_mass()
     base = fitted.total + fitted.distinct + 1
-    unseen = max(DISCOUNT * rare_words, 0.5) / max(rare_tokens, 1)
     shared = docs.sparkSession.sparkContext.broadcast((fitted.model, fitted.words, fitted.counts))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words, counts = shared.value
+        weights = model.weights.astype(np.float32)
         for batch in batches:
-            n, known, by_base, by_model, rare = [], [], [], [], []
+            n, known, by_base, by_model, rare, others, other_logs = [], [], [], [], [], [], []
             for _, found, first in tokens(batch["text"]):
-                logs, place = model.log_scores(found, first)
+                logs = model.log_scores(found, first, weights)
                 at = np.minimum(np.searchsorted(words, found), max(len(words) - 1, 0))
                 listed = words[at] == found if len(words) else np.zeros(len(found), bool)
                 count = counts[at] if len(words) else np.zeros(len(found))
                 simple = np.where(listed, np.log10((count + 1) / base), 0)
-                loose = listed & (place < 0)
-                logs[loose] += np.log10((count[loose] - DISCOUNT) / rare_tokens)
+                by_tree = np.where(listed, logs + np.log10(np.maximum(count, 1)), 0)
                 n.append(np.diff(first))
-                for out, values in ((known, listed), (by_base, simple), (by_model, logs)):
+                for out, values in ((known, listed), (by_base, simple), (by_model, by_tree)):
                     out.append(np.add.reduceat(values.astype(np.float64), first[:-1]))
                 ends = np.concatenate([[0], np.cumsum(~listed)])[first]
-                others = found[~listed].astype(np.int64)
-                rare += [others[a:b] for a, b in zip(ends[:-1], ends[1:])]
+                rare.append(np.diff(ends))
+                others.append(found[~listed].astype(np.int64))
+                other_logs.append(logs[~listed])
             columns = [pa.array(np.concatenate(c) if c else [], t) for c, t in ((n, pa.int64()), (known, pa.float64()), (by_base, pa.float64()), (by_model, pa.float64()))]
-            yield pa.RecordBatch.from_arrays([batch["doc"], *columns, pa.array(rare, pa.list_(pa.int64()))], ["doc", "n_tokens", "known", "base", "model", "rare"])
+            pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(c) if c else [], t) for c, t in ((others, pa.int64()), (other_logs, pa.float64()))], ["word", "log"])
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([[0], *rare])), pa.int32()), pairs)
+            yield pa.RecordBatch.from_arrays([batch["doc"], *columns, lists], ["doc", "n_tokens", "known", "base", "model", "rare"])
 
     doc = F.struct(F.monotonically_increasing_id().alias("__row"), *(F.col(f"`{c}`") for c in kept)).alias("doc")
     rows = docs.select(doc, "text")
-    schema = T.StructType([rows.schema["doc"], T.StructField("n_tokens", T.LongType()), *(T.StructField(c, T.DoubleType()) for c in ("known", "base", "model")), T.StructField("rare", T.ArrayType(T.LongType()))])
+    schema = T.StructType([rows.schema["doc"], T.StructField("n_tokens", T.LongType()), *(T.StructField(c, T.DoubleType()) for c in ("known", "base", "model")), T.StructField("rare", T.ArrayType(T.StructType([T.StructField("word", T.LongType()), T.StructField("log", T.DoubleType())])))])
     rated = stage(rows.mapInArrow(rate, schema), "scored")
     # Words outside the table are rare, or new: none of them is a hot key but a new word that repeats.
-    asked = rated.select(F.col("doc.__row").alias("row"), F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    asked = rated.select(F.col("doc.__row").alias("row"), F.inline("rare")).groupBy("row", "word").agg(F.count("*").alias("times"), F.sum("log").alias("log"))
     found = asked.join(fitted.rare, "word", "left")
     seen = F.col("n").isNotNull()
     sums = found.groupBy("row").agg(
         F.sum(F.when(seen, F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(base)))).alias("more_base"),
-        F.sum(F.col("times") * F.log10(F.when(seen, (F.col("n") - DISCOUNT) / F.lit(float(max(rare_tokens, 1)))).otherwise(F.lit(unseen)))).alias("more_model"))
+        F.sum(F.when(seen, F.col("log") + F.col("times") * F.log10("n")).otherwise(F.col("times") * F.log10(F.lit(fitted.model.unseen)))).alias("more_model"))
     joined = rated.drop("rare").join(sums, rated["doc.__row"] == sums["row"], "left")
 
     def whole(a: str, b: str) -> Column:

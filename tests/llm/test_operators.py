@@ -186,6 +186,21 @@ def test_language_model_beats_word_frequencies_on_new_texts(spark, docs, rows):
     assert language_model.score(docs, fitted).count() == len(rows)
 
 
+def test_language_model_predicts_words_of_a_large_vocabulary_from_context(spark):
+    words = [f"w{k}" for k in range(3000)]
+    fitted = language_model.fit(spark.createDataFrame([(" ".join(words),)] * 60, "text string"))
+    tried = spark.createDataFrame([(k, " ".join(words[k : k + 100])) for k in range(0, 3000, 100)], "doc_id long, text string")
+    for r in language_model.score(tried, fitted).collect():
+        assert r.n_known == 101 and r.score > r.base_score + 0.5 * r.n_tokens
+
+
+def test_language_model_probabilities_sum_to_one(spark):
+    fitted = language_model.fit(spark.createDataFrame([("a b c d e f g",), ("a c b a",)], "text string"))
+    model = fitted.model
+    after = [model.log_scores(np.array([fitted.words[2], w]), np.array([0, 2]), model.weights.astype(np.float32))[1] for w in fitted.words]
+    assert abs((10 ** np.array(after) * fitted.counts).sum() + model.unseen - 1) < 1e-3
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made-up personal data.
     texts = ["Call +1 (553) 555-5580 or mail jo.doe7@mail.example.com", "again jo.doe7@mail.example.com, card 4111 1111 1111 1111", "born 1987-02-28, Version 2.0. of 12345", None, ""]
