@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.components import components
-from postlens.llm.text_arrays import min_hashes, permutations, shingle_hashes, stretches, word_hashes
+from postlens.llm import similarity_join
+from postlens.llm.text_arrays import min_hashes, mix, permutations, shingle_hashes, stretches, word_hashes
 from postlens.sources.sinks import stage
 
 WORDS, PERMUTATIONS, LIKENESS = 5, 128, 0.8
@@ -107,48 +107,22 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     return ordered.select("bucket", "guest", "doc_id", "text").mapInArrow(_edited, _EDITED)
 
 
-def _sketch(words: int):
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = fingerprints(batch["text"], words)
-            some = [bool(t and t.split()) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array([p.tobytes() if s else None for p, s in zip(prints, some)], pa.binary())], ["row", "print"])
-
-    return sketch
-
-
-def _verify(words: int, least: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-            for _, data, offsets in stretches(texts):
-                shingles, first = shingle_hashes(*word_hashes(data, offsets), words)
-                yield from (np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:]))
-
-        for batch in batches:
-            keep = []
-            for x, y in zip(sets(batch["x"]), sets(batch["y"])):
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(common >= least * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return verify
+def _bands(shingles: np.ndarray) -> np.ndarray:
+    """A number for each band of the fingerprint of a text with these shingles."""
+    prints = (min_hashes(shingles, permutations(PERMUTATIONS)) & 255).astype(np.uint8)
+    bands = prints.view(f"<u{BAND}").astype(np.uint64)
+    return mix(bands + (np.arange(len(bands), dtype=np.uint64) << np.uint64(8 * BAND)))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, least: float = LIKENESS) -> DataFrame:
     """One row per row of ``docs``: its columns and ``group``, shared by near duplicates.
 
-    Bands of the fingerprints are joined; each text is compared with the first of
-    its band by the true Jaccard likeness, so a group of any size costs as many
-    comparisons as it has rows. Texts without words are in no group (null).
+    Texts that share a band of their fingerprints are compared by the true Jaccard
+    likeness: first with two texts of each band, then, in bands that still hold
+    several groups, with all texts of the others. Texts without words are in no
+    group (null).
     """
     rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "documents")
-    texts = rows.select(F.col("__row").alias("row"), "text")
-    prints = texts.mapInArrow(_sketch(words), "row long, print binary").where("print IS NOT NULL")
-    cut = F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND - 1)), lambda k: F.struct(k.alias("k"), F.substring(F.col("print"), k * BAND + 1, F.lit(BAND)).alias("band")))
-    bands = stage(prints.select("row", F.inline(cut)), "bands")
-    heads = bands.groupBy("k", "band").agg(F.min("row").alias("head"), F.count("*").alias("n")).where("n > 1")
-    pairs = bands.join(heads, ["k", "band"]).where("row != head").select(F.col("head").alias("a"), F.col("row").alias("b")).distinct()
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    groups = components(both.mapInArrow(_verify(words, least), "a long, b long"))
-    alone = F.when(F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"[ \t-\r]+")) > 0, F.col("__row"))
-    return rows.join(groups.toDF("__row", "group"), "__row", "left").withColumn("group", F.coalesce("group", alone)).drop("__row")
+    found = similarity_join.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), words, round(100 * least, 9), _bands)
+    groups = found.select(F.col("doc_id").alias("__row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"))
+    return rows.join(groups, "__row").drop("__row")

@@ -18,7 +18,7 @@ equal sets, so exact copies cost one row each and no pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,15 +56,18 @@ def _bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def _sketcher(width: int):
+def tile_keys(shingles: np.ndarray) -> np.ndarray:
+    """The TILES keys of a set; each is made of DEPTH minimum hashes."""
+    low = min_hashes(shingles, permutations(TILES * DEPTH)).astype(np.uint64).reshape(TILES, DEPTH)
+    return mix(mix(mix(low[:, 0]) + low[:, 1]) + low[:, 2]) + np.arange(TILES, dtype=np.uint64)
+
+
+def _sketcher(width: int, keys_of: Callable[[np.ndarray], np.ndarray]):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by = permutations(TILES * DEPTH)
         for batch in batches:
             rows = []
             for s in _sets(batch["text"], width):
-                low = min_hashes(s, by).astype(np.uint64).reshape(TILES, DEPTH)
-                keys = mix(mix(mix(low[:, 0]) + low[:, 1]) + low[:, 2]) + np.arange(TILES, dtype=np.uint64)
-                rows.append((len(s), _node(s), _bitmap(s), keys.astype(np.int64)) if len(s) else (0, None, None, None))
+                rows.append((len(s), _node(s), _bitmap(s), keys_of(s).astype(np.int64)) if len(s) else (0, None, None, None))
             n, node, bitmap, keys = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(bitmap, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "bitmap", "tiles"])
 
@@ -81,7 +84,7 @@ def _gatherer(width: int):
     return gather
 
 
-def _checker(percent: int):
+def _checker(percent: float):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -99,7 +102,7 @@ def _checker(percent: int):
     return check
 
 
-def _comparer(percent: int):
+def _comparer(percent: float):
     def pairs(n, label, node, guest, side, maps) -> np.ndarray:
         """Pairs of one tile from different groups whose bit counts allow a link."""
         out = []
@@ -130,7 +133,7 @@ def _comparer(percent: int):
     return compare
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
     """The pairs (a, b) whose sets link by an exact intersection."""
     x, y = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_checker(percent), "a long, b long")
@@ -150,13 +153,13 @@ def _second_spokes(members: DataFrame, groups: DataFrame) -> DataFrame:
     return other.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(members: DataFrame, groups: DataFrame, percent: float) -> DataFrame:
     """Pairs still to verify: of one tile, of different groups, of like size and bitmap."""
     labelled = _labelled(members, groups)
     open_tiles = labelled.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who")).where("low < high")
     # The same sets often meet in several tiles; one of those is enough.
     still = open_tiles.groupBy("n", "who").agg(F.min("tile").alias("tile")).select("tile")
-    band = F.floor(F.log("n_shingles") / F.log(F.lit(100.0 / percent)) + 1e-9)
+    band = F.floor(F.log("n_shingles") / F.lit(max(float(np.log(100 / percent)), 1e-9)) + 1e-9)
     # A partner of a larger set lies in the same size band or the next: each set is a guest there.
     banded = labelled.join(still, "tile").withColumn("place", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest"))))).select("*", "place.*").drop("place")
     blocks = banded.groupBy("tile", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("guest").alias("idle"), F.min("label").alias("low"), F.max("label").alias("high")).where("NOT idle AND low < high").drop("idle", "low", "high")
@@ -169,17 +172,18 @@ def _open_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFram
     return grouped.select("members").mapInArrow(_comparer(percent), "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = WORDS, percent: float = PERCENT, keys_of: Callable[[np.ndarray], np.ndarray] = tile_keys) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, class_id.
 
     ``component_id`` is the smallest doc_id reachable by links; ``class_id`` is a
     number shared by the documents with the same set. A text without words (or
     null) has no shingles, no class and no link: its component is itself. Rows
     with a null doc_id take part, and never name a component others could have
-    named. Repeated rows belong to one class.
+    named. Repeated rows belong to one class. ``keys_of`` gives the tile keys of a
+    set of shingle hashes: only sets that share one are compared.
     """
     docs = docs.select("doc_id", "text")
-    sketch = stage(docs.mapInArrow(_sketcher(words), "doc_id long, n_shingles long, node long, bitmap binary, tiles array<long>"), "sketches")
+    sketch = stage(docs.mapInArrow(_sketcher(words, keys_of), "doc_id long, n_shingles long, node long, bitmap binary, tiles array<long>"), "sketches")
     classes = stage(sketch.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"), F.first("tiles").alias("tiles")), "classes")
     members = classes.select("node", "n_shingles", "bitmap", F.explode("tiles").alias("tile"))
     hubs = members.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")

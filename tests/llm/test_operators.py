@@ -111,6 +111,23 @@ def test_fingerprints_estimate_likeness(docs, rows, empty):
     assert groups[0] == groups[1] == groups[2] != groups[3]
 
 
+def test_near_copies_among_many_variants_of_one_template(spark):
+    forms = [[prose(100 * slot + form, 20).split() for form in range(4)] for slot in range(10)]
+    variants, copies = [], []
+    for k in range(400):
+        draw = np.random.default_rng(k)
+        pick = np.where(draw.random(10) < 0.15, draw.integers(1, 4, 10), 0)
+        words = [w for slot, form in enumerate(pick) for w in forms[slot][form]]
+        at = int(draw.integers(0, len(words) - 15))
+        variants.append(" ".join(words))
+        copies.append(" ".join(words[:at] + prose(90000 + k, 15).split() + words[at + 15 :]))
+    a, b = shingles(variants[0], 5), shingles(copies[0], 5)
+    assert len(a & b) / len(a | b) > 0.8
+    docs = spark.createDataFrame(list(enumerate(variants + copies)), "doc_id long, text string").coalesce(1)
+    group = {r.doc_id: r.group for r in fingerprints.near_duplicates(docs).collect()}
+    assert [k for k in range(400) if group[k] != group[k + 400]] == []
+
+
 def test_shards_fit_and_lose_nothing(spark, docs, rows, empty, tmp_path):
     out = str(tmp_path / "shards")
     plain = docs.drop("shard")
