@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 from postlens.llm.text_arrays import mix, stretches, word_hashes
 from postlens.sources.sinks import stage
 
-#: Weights for each leaf of the tree, as a power of two.
-SPREAD = 3
+#: Weights for each word of the vocabulary.
+SPREAD = 8
 #: Words whose counts every task holds; the counts of all others are joined.
 TABLE = 200_000
 BATCH, RATE = 1 << 10, 0.3
@@ -57,7 +57,7 @@ def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 class Model:
     """The tree and its weights. ``mass`` has the training tokens of each leaf."""
 
-    def __init__(self, mass: np.ndarray, unseen: float):
+    def __init__(self, mass: np.ndarray, distinct: int, unseen: float):
         self.mass, self.unseen = mass.astype(np.float32), unseen
         self.depth = len(mass).bit_length() - 1
         self.bias = np.zeros(len(mass), np.float32)
@@ -65,7 +65,7 @@ class Model:
             sides = np.maximum(mass.reshape(-1, 2), 1e-9)
             self.bias[1 << level : 2 << level] = np.log(sides[:, 1] / sides[:, 0])
             mass = mass.reshape(-1, 2).sum(axis=1)
-        self.bits = self.depth + SPREAD
+        self.size = SPREAD * (distinct + 1)
         self.weights = np.zeros(0, np.float16)
 
     def leaves(self, words: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ class Model:
             path = leaves[cut] | np.uint64(1 << self.depth)
             node, side = path >> down, (path >> (down - np.uint64(1)) & np.uint64(1)).astype(np.float32)
             z, salt = self.bias.take(node.astype(np.int64)), node * _NODE
-            rows = [(((salt ^ c[cut]) * _ROW) >> np.uint64(64 - self.bits)).astype(np.int64) for c in contexts]
+            rows = [((((salt ^ c[cut]) * _ROW) >> np.uint64(32)) * np.uint64(self.size) >> np.uint64(32)).astype(np.int64) for c in contexts]
             for r in rows:
                 z += weights.take(r)
             np.clip(z, -30, 30, out=z)
@@ -124,14 +124,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 
 
+def _short(uses: np.ndarray) -> bytes:
+    """Counts in one byte each, on a logarithmic scale."""
+    return np.minimum(np.rint(8 * np.log2(1 + uses)), 255).astype(np.uint8).tobytes()
+
+
 def _averaged(rows: pd.DataFrame) -> pd.DataFrame:
-    """The mean of some learners' weights; ``uses`` has the square roots, which fit 16 bits."""
+    """The mean of some learners' weights, each by its uses."""
     total = uses = np.float32(0)
     for w, u in zip(rows["weights"], rows["uses"]):
-        u = np.square(np.frombuffer(u, np.float16).astype(np.float32))
+        u = np.exp2(np.frombuffer(u, np.uint8).astype(np.float32) / 8) - 1
         total, uses = total + u * np.frombuffer(w, np.float16), uses + u
-    mean = (total / np.maximum(uses, 1)).astype(np.float16)
-    return pd.DataFrame({"slice": [rows["slice"].iloc[0]], "weights": [mean.tobytes()], "uses": [np.sqrt(uses).astype(np.float16).tobytes()]})
+    mean = (total / np.maximum(uses, 1e-3)).astype(np.float16)
+    return pd.DataFrame({"slice": [rows["slice"].iloc[0]], "weights": [mean.tobytes()], "uses": [_short(uses)]})
 
 
 def fit(texts: DataFrame) -> Fitted:
@@ -151,7 +156,7 @@ def fit(texts: DataFrame) -> Fitted:
     words, n = table["word"].to_numpy().astype(np.uint64), table["n"].to_numpy()
     order = np.argsort(words)
     words, n = words[order], n[order]
-    model = Model(mass, (single + 0.5) / (total + 1))
+    model = Model(mass, distinct, (single + 0.5) / (total + 1))
     context = texts.sparkSession.sparkContext
     shared = context.broadcast(model)
 
@@ -159,13 +164,13 @@ def fit(texts: DataFrame) -> Fitted:
         from pyspark import TaskContext
 
         model = shared.value
-        weights, uses = np.zeros(1 << model.bits, np.float32), np.zeros(1 << model.bits, np.float32)
+        weights, uses = np.zeros(model.size, np.float32), np.zeros(model.size, np.float32)
         for batch in batches:
             for _, found, first in tokens(batch["text"]):
                 model.log_scores(found, first, weights, uses)
-        part = TaskContext.get().partitionId() % 16
+        part = TaskContext.get().partitionId() // 16
         for k in range(0, len(weights), SLICE):
-            sent = weights[k : k + SLICE].astype(np.float16).tobytes(), np.sqrt(uses[k : k + SLICE]).astype(np.float16).tobytes()
+            sent = weights[k : k + SLICE].astype(np.float16).tobytes(), _short(uses[k : k + SLICE])
             yield pa.RecordBatch.from_arrays([pa.array([k // SLICE], pa.int32()), pa.array([part], pa.int32()), *(pa.array([x], pa.binary()) for x in sent)], ["slice", "part", "weights", "uses"])
 
     # One learner a core: each sends weights for the whole vocabulary.
@@ -173,7 +178,7 @@ def fit(texts: DataFrame) -> Fitted:
     schema = "slice int, weights binary, uses binary"
     means = learnt.groupBy("slice", "part").applyInPandas(_averaged, schema).groupBy("slice").applyInPandas(_averaged, schema)
     slices = dict(means.select("slice", "weights").collect())
-    model.weights = np.concatenate([np.frombuffer(slices[k], np.float16) for k in sorted(slices)]) if slices else np.zeros(1 << model.bits, np.float16)
+    model.weights = np.concatenate([np.frombuffer(slices[k], np.float16) for k in sorted(slices)]) if slices else np.zeros(model.size, np.float16)
     return Fitted(model, words, n, counts.where(F.col("n") < least), total, distinct)
 
 
