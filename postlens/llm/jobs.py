@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontamination, fingerprints, language_model, packing, pseudonyms, sharding, similarity_join, token_counts, token_files, toxicity
+from postlens.llm import (
+    decontamination, fingerprints, language_model, manifest, packing, pseudonyms, repeated_lines, sharding,
+    similarity_join, token_counts, token_files, toxicity, whitening,
+)
 from postlens.llm.encoder import tokenizer_path
 from postlens.sources.feed import table_path
 from postlens.sources.sinks import new_output_dir
@@ -87,3 +90,25 @@ def corpus_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_values(spark: SparkSession, data_dir: str, key: str = "postlens") -> DataFrame:
     """Every document with pseudonyms in place of personal data and secrets, and where they stand."""
     return pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses to later documents, and a checksum of the rest."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 strongest components of all embeddings."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def checked_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, tried on a copy in which half of them have lost their line feeds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    *others, text = map(F.col, docs.columns)
+    altered = F.when(_part(2) == 0, F.translate(text, "\n", "")).otherwise(text)
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*others, text).alias("leaf"), manifest.row_digest(*others, altered).alias("copied_leaf"))
+    proven = manifest.prove(leaves, group="source", order=["doc_id"])
+    tried = proven.select("row.doc_id", "row.leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"), manifest.folded(F.col("row.copied_leaf"), F.col("path")).alias("folded_root"))
+    return tried.withColumn("verified", F.col("folded_root") == F.col("root"))
