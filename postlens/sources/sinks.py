@@ -94,6 +94,28 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet", partition_by:
     return target
 
 
+def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Write what a stream's micro-batch makes as the version of its number.
+
+    A batch that is repeated after a failure writes a further version, which counts
+    instead of the first.
+    """
+    target, attempt = f"{base}/{_VERSION_PREFIX}{batch_id:012d}", 0
+    while _exists(df.sparkSession, f"{target}-{attempt:03d}"):
+        attempt += 1
+    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by or []).save(f"{target}-{attempt:03d}")
+
+
+def newest_of_each(spark: SparkSession, base: str, prefix: str) -> dict[str, str]:
+    """For each subfolder name with ``prefix``, where it stands in the newest complete version that has it."""
+    found = {}
+    for version in complete_versions(spark, base):
+        fs, jpath = _fs(spark, version)
+        names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+        found |= {n: f"{version}/{n}" for n in names if n.startswith(prefix)}
+    return found
+
+
 def read_latest(spark: SparkSession, base: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """The newest complete version under ``base``, or None when nothing was written."""
     folder = latest_version(spark, base)

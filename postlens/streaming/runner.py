@@ -14,10 +14,13 @@ only when its feed is complete: data arriving after the marker is late.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 CONTROL_SCHEMA = T.StructType([T.StructField("t", T.TimestampType())])
 # End-of-input marker time: later than any real event or arrival time.
@@ -37,6 +40,27 @@ def run_to_end(df: DataFrame, fmt: str, path: str, checkpoint: str, mode: str =
     q.awaitTermination()
 
 
+def start_batches(df: DataFrame, handler, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``handler``.
+
+    With ``every``, such as ``2 seconds``, it takes in what has arrived at that pace until
+    it is stopped; without, it ends after everything available now.
+    """
+    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def finish(query: StreamingQuery, stopped: Callable[[], bool] | None = None, look_every: float = 0.2) -> None:
+    """Wait until the stream ends by itself or ``stopped()`` is true.
+
+    A stream is stopped between two micro-batches where possible. One that is cut off
+    is repeated when the job starts again on the same checkpoint.
+    """
+    while not query.awaitTermination(look_every):
+        if stopped and stopped() and not query.status["isTriggerActive"]:
+            query.stop()
+
+
 def run_batches_to_end(df: DataFrame, handler, checkpoint: str, mode: str = "update") -> None:
     """Process everything available now through ``foreachBatch``, then stop."""
     q = (
