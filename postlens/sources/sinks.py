@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v-"
+_BATCH_PREFIX = "batch="
 
 
 def work_root(spark: SparkSession) -> str:
@@ -52,13 +53,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def complete_versions(spark: SparkSession, base: str) -> list[str]:
+def complete_versions(spark: SparkSession, base: str, prefix: str = _VERSION_PREFIX) -> list[str]:
     """All complete version folders under ``base``, oldest first."""
     fs, jpath = _fs(spark, base)
     if not fs.exists(jpath):
         return []
     names = sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
-    return [f"{base}/{n}" for n in names if n.startswith(_VERSION_PREFIX) and _exists(spark, f"{base}/{n}/_SUCCESS")]
+    return [f"{base}/{n}" for n in names if n.startswith(prefix) and _exists(spark, f"{base}/{n}/_SUCCESS")]
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
@@ -95,21 +96,27 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet", partition_by:
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write what a stream's micro-batch makes as the version of its number.
+    """Write what a stream's micro-batch makes as a folder of its own.
 
-    A batch that is repeated after a failure writes a further version, which counts
-    instead of the first.
+    A batch that is repeated after a failure writes a further folder, which counts instead
+    of the first.
     """
-    target, attempt = f"{base}/{_VERSION_PREFIX}{batch_id:012d}", 0
-    while _exists(df.sparkSession, f"{target}-{attempt:03d}"):
+    target, attempt = f"{base}/{_BATCH_PREFIX}{batch_id:012d}", 0
+    while _exists(df.sparkSession, f"{target}.{attempt:03d}"):
         attempt += 1
-    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by or []).save(f"{target}-{attempt:03d}")
+    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by or []).save(f"{target}.{attempt:03d}")
+
+
+def read_batches(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+    """What all micro-batches have written under ``base``, each once, with the column ``batch``."""
+    newest = {folder.rpartition(".")[0]: folder for folder in complete_versions(spark, base, _BATCH_PREFIX)}
+    return spark.read.format(fmt).option("basePath", base).load(list(newest.values()))
 
 
 def newest_of_each(spark: SparkSession, base: str, prefix: str) -> dict[str, str]:
-    """For each subfolder name with ``prefix``, where it stands in the newest complete version that has it."""
+    """For each subfolder name with ``prefix``, where it stands in the newest batch that wrote it."""
     found = {}
-    for version in complete_versions(spark, base):
+    for version in complete_versions(spark, base, _BATCH_PREFIX):
         fs, jpath = _fs(spark, version)
         names = [st.getPath().getName() for st in fs.listStatus(jpath)]
         found |= {n: f"{version}/{n}" for n in names if n.startswith(prefix)}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import format_double, format_nullable
 from postlens.functions.time import bucket_start
-from postlens.operators.parse import MALFORMED_COLUMNS, POSITION, parsed_rows
+from postlens.operators.parse import MALFORMED_COLUMNS, parsed_rows
 from postlens.plans.reports import SEPARATOR
 from postlens.sources.feed import read_feed_stream
 from postlens.sources.sinks import newest_of_each, write_batch
@@ -91,7 +91,7 @@ class _Reports:
         if self.spans is None:
             self.spans = _spans(T.stored(spark, folder).where(F.col("_batch") < batch_id))
         rows = parsed_rows(batch).persist()
-        rows.where("NOT accepted").select(*MALFORMED_COLUMNS).write.mode("append").parquet(f"{self.base}/quarantine")
+        write_batch(rows.where("NOT accepted").select(*MALFORMED_COLUMNS), f"{self.base}/quarantine", batch_id)
         T.store(T.tally(rows.where("accepted")).where(F.col("analysis").isin(REPORTS)), batch_id, folder)
         rows.unpersist()
         stored = T.stored(spark, folder)
@@ -137,8 +137,3 @@ def text_files(spark: SparkSession, base: str, report: str) -> list[str]:
     """The folders that hold a report's text now, in order of time."""
     newest = newest_of_each(spark, f"{base}/text/{report}", "segment=")
     return [newest[name] for name in sorted(newest, key=lambda n: int(n.partition("=")[2]))]
-
-
-def quarantined(spark: SparkSession, base: str) -> DataFrame:
-    """The malformed messages that the job has set aside, once for each feed position."""
-    return spark.read.parquet(f"{base}/quarantine").dropDuplicates(POSITION)

@@ -6,6 +6,7 @@ import os
 import tempfile
 import time
 
+from postlens.sources.sinks import read_batches
 from postlens.streaming import reports as R
 from tests.feeds import post, write_feed
 
@@ -75,7 +76,7 @@ def test_late_files_and_restarts_leave_each_window_once(spark):
             assert blocks(text) == blocks(want[report]), report
             rows = got.where(R.F.col("report") == report).orderBy("window_start", "block").collect()
             assert sorted(r.line for r in rows) == sorted(text)
-    assert R.quarantined(spark, base).count() == 3
+    assert read_batches(spark, f"{base}/quarantine").count() == 3
     assert R.text_reports(spark, feed_dir, base).count() == sum(map(len, expected(seen).values()))
 
 
