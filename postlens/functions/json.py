@@ -25,16 +25,6 @@ def truth(v: Column) -> Column:
     return _of_type(v, "BOOLEAN", "boolean")
 
 
-def member(v: Column, name: str) -> Column:
-    """The value of a key, or null where ``v`` is no object or lacks it."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def members(v: Column, name: str) -> Column:
-    """The elements of the array under a key, or null where there is none."""
-    return F.try_variant_get(v, f"$.{name}", "array<variant>")
-
-
 def _text_pattern(depth: int = 12) -> str:
     """A pattern whose first group is the value of a message's own ``text`` key.
 

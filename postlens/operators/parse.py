@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.json import integer, member, members, text_before_parsing, truth, words_of
-from postlens.functions.time import parse_created_at, parse_epoch_ms_text
+from postlens.functions.json import text_before_parsing
+from postlens.functions.time import parse_epoch_ms_text
 
 _BAD = "_corrupt"
 POSITION = ["feed_partition", "feed_offset"]
@@ -69,20 +69,6 @@ WIDE_SCHEMA = T.StructType(
     ]
 )
 
-# The payload with the JSON type of every leaf kept, for fields that count only in their own type.
-_V = T.VariantType()
-TYPED_SCHEMA = T.StructType(
-    [
-        T.StructField("id_str", _V),
-        T.StructField("created_at", _V),
-        T.StructField("lang", _V),
-        T.StructField("user", T.StructType([T.StructField(n, _V) for n in ("id", "screen_name", "followers_count", "verified")])),
-        T.StructField("retweeted_status", _V),
-        T.StructField("entities", _V),
-        T.StructField(_BAD, _S),
-    ]
-)
-
 # Schemas for nested objects that the wide parse keeps as JSON text.
 ENTITIES_SCHEMA = T.StructType(
     [
@@ -116,11 +102,17 @@ def whole_number(c: Column) -> Column:
     return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
-def _from_json(schema: T.StructType) -> Column:
+def from_message(schema: T.StructType) -> Column:
+    """``value`` parsed by ``schema``; what does not fit is in its last field."""
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     return F.from_json(F.col("value"), schema, options)
 
 
+def holds_post(parsed: Column) -> Column:
+    """Whether ``from_message`` found a well-formed message."""
+    return parsed.isNotNull() & parsed.getField(_BAD).isNull()
+
+
 def parse_messages(raw: DataFrame, wide: bool = False) -> DataFrame:
     """Parse every raw message once, keeping the raw columns beside the result.
 
@@ -129,11 +121,10 @@ def parse_messages(raw: DataFrame, wide: bool = False) -> DataFrame:
     barrier: without it, filters on parsed fields are pushed below the
     projection and each one re-runs ``from_json`` on the raw text.
     """
-    parsed = _from_json(WIDE_SCHEMA if wide else CORE_SCHEMA)
+    parsed = from_message(WIDE_SCHEMA if wide else CORE_SCHEMA)
     keep = [c for c in raw.columns if c != "msg_key"]
     out = raw.select(*keep, F.explode(F.array(parsed)).alias("_msg"))
-    accepted = F.col("_msg").isNotNull() & F.col(f"_msg.{_BAD}").isNull()
-    return out.withColumn("_accepted", accepted)
+    return out.withColumn("_accepted", holds_post(F.col("_msg")))
 
 
 def _post_projection(extra: list[Column]) -> list[Column]:
@@ -214,15 +205,6 @@ def parsed_rows(raw: DataFrame) -> DataFrame:
     return parsed.select(*fields, F.when(~F.col("_accepted"), F.col("value")).alias("value"))
 
 
-def split_parsed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted posts (with arrival_ts) and malformed rows of ``raw``.
-
-    Writing both parses twice; stage ``parsed_rows`` instead where that matters.
-    """
-    rows = parsed_rows(raw)
-    return rows.filter("accepted").drop("accepted", "value"), rows.filter("NOT accepted").select(*MALFORMED_COLUMNS)
-
-
 def author_language(posts: DataFrame) -> DataFrame:
     """Position and author language of each accepted message."""
     return posts.select("feed_partition", "feed_offset", "lang")
@@ -248,32 +230,3 @@ def repost_fields(retweeted_json: Column) -> Column:
 def delete_status(delete_json: Column) -> Column:
     """The ``status`` object of a delete notice, or null."""
     return F.from_json(delete_json, DELETE_SCHEMA).getField("status")
-
-
-def extract_fields(raw: DataFrame) -> DataFrame:
-    """A wider, nested field set for each accepted message.
-
-    A field that is absent, null or of another JSON type than expected gives
-    null: a number is no screen name, and ``"true"`` is not true. Where an
-    object repeats a key, the message stays accepted with null fields.
-    """
-    rows = raw.select(*POSITION, "value", F.explode(F.array(_from_json(TYPED_SCHEMA))).alias("_msg"))
-    typed = F.col("_msg").isNotNull() & F.col(f"_msg.{_BAD}").isNull()
-    # Only what this schema refuses is parsed again, by the schema that decides.
-    core = _from_json(CORE_SCHEMA)
-    accepted = F.when(typed, True).otherwise(core.isNotNull() & core.getField(_BAD).isNull())
-    m = rows.filter(accepted).select(*POSITION, "_msg.*")
-    tags, mentions = members(F.col("entities"), "hashtags"), members(F.col("entities"), "user_mentions")
-    return m.select(
-        *POSITION,
-        words_of(F.col("id_str")).alias("id_str"),
-        parse_created_at(words_of(F.col("created_at"))).alias("created_at"),
-        integer(F.col("user.id")).alias("author_id"),
-        words_of(F.col("user.screen_name")).alias("screen_name"),
-        integer(F.col("user.followers_count")).alias("followers_count"),
-        truth(F.col("user.verified")).alias("verified"),
-        words_of(F.col("lang")).alias("post_lang"),
-        words_of(member(F.col("retweeted_status"), "id_str")).alias("retweeted_id_str"),
-        F.transform(tags, lambda t: words_of(member(t, "text"))).alias("hashtags"),
-        F.transform(mentions, lambda a: integer(member(a, "id"))).alias("mention_ids"),
-    )

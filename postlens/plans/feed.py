@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.time import HOUR_MS, bucket_start, epoch_millis
+from postlens.functions.time import HOUR_MS, bucket_start, epoch_millis, parse_created_at
 from postlens.operators import parse as P
 from postlens.operators import pipelines as C
 from postlens.operators import words as W
+from postlens.operators.fields import declared_fields
 from postlens.operators.filters import DEFAULT_FOLLOW, holds_term, subscription_matches
 from postlens.operators.filters import follow_authors as _follow
 from postlens.operators.filters import track_terms as _track
@@ -52,9 +53,25 @@ def malformed_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(write_version(P.malformed_messages(feed(spark, data_dir)), base))
 
 
+#: Fields beyond those of a parsed post, by their keys in the message.
+WIDER_FIELDS = """
+    id_str string, created_at string, lang string,
+    user struct<id: bigint, screen_name: string, followers_count: bigint, verified: boolean>,
+    retweeted_status struct<id_str: string>,
+    entities struct<hashtags: array<struct<text: string>>, user_mentions: array<struct<id: bigint>>>
+"""
+
+
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wider, nested field set for every accepted message."""
-    return P.extract_fields(feed(spark, data_dir))
+    rows = declared_fields(feed(spark, data_dir).select("feed_partition", "feed_offset", "value"), WIDER_FIELDS)
+    return rows.select(
+        "feed_partition", "feed_offset", "fields.id_str", parse_created_at(F.col("fields.created_at")).alias("created_at"),
+        F.col("fields.user.id").alias("author_id"), "fields.user.screen_name", "fields.user.followers_count",
+        "fields.user.verified", F.col("fields.lang").alias("post_lang"),
+        F.col("fields.retweeted_status.id_str").alias("retweeted_id_str"),
+        F.col("fields.entities.hashtags.text").alias("hashtags"), F.col("fields.entities.user_mentions.id").alias("mention_ids"),
+    )
 
 
 def author_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,30 +11,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.parse import MALFORMED_COLUMNS, parsed_rows
+from postlens.operators.positions import merged_ranges, outside, position_ranges
 from postlens.plans.analysis import dedup_redeliveries
 from postlens.plans.archive import latest_posts
 from postlens.plans.common import archive, feed, posts
-from postlens.sources.sinks import new_output_dir, read_latest, read_parts, stage, write_version
+from postlens.sources.sinks import complete_versions, new_output_dir, read_latest, read_parts, stage, write_version
 
 LANDED_COLUMNS = ["feed_partition", "feed_offset", "arrival_ts", "id", "user_id", "lang", "text", "ts"]
 POSITION = ["feed_partition", "feed_offset"]
 
 
+def landed_ranges(spark: SparkSession, base: str) -> DataFrame | None:
+    """The feed positions that the parts of a landed table hold, as ranges; None without parts.
+
+    They are kept beside the table with the number of the last part that they cover, so a
+    run reads the positions of later parts only, however large the table has grown.
+    """
+    noted, parts = read_latest(spark, f"{base}_ranges"), complete_versions(spark, base)
+    if not parts:
+        return None
+    last = noted.first() if noted is not None else None
+    later = [p for p in parts if last is None or int(p.rpartition("-")[2]) > last.part]
+    if later:
+        ranges = position_ranges(spark.read.parquet(*later).select(*POSITION))
+        ranges = ranges if last is None else merged_ranges(noted.drop("part").unionByName(ranges))
+        write_version(ranges.withColumn("part", F.lit(int(later[-1].rpartition("-")[2]))), f"{base}_ranges")
+    return read_latest(spark, f"{base}_ranges").drop("part")
+
+
 def land_feed(raw: DataFrame, posts_base: str, quarantine_base: str) -> None:
     """Land raw messages into a typed posts table and a quarantine, once per position.
 
     Each run adds a part with the positions that neither table holds yet, so a
     rerun over the same feed adds nothing and one over a longer feed its new
-    rows only. ``read_parts`` reads a table. A run that stops between its two
-    parts is completed by the next.
+    rows only, in whatever order they come. ``read_parts`` reads a table. A run
+    that stops between its two parts is completed by the next.
     """
     spark = raw.sparkSession
     # Copies of a position are equal rows. Finding them after the parse shuffles
     # typed columns in place of the JSON text.
     rows = parsed_rows(raw).dropDuplicates(POSITION)
-    landed = [t for t in (read_parts(spark, posts_base), read_parts(spark, quarantine_base)) if t is not None]
-    for table in landed:
-        rows = rows.join(table.select(*POSITION), POSITION, "left_anti")
+    landed = [r for r in (landed_ranges(spark, base) for base in (posts_base, quarantine_base)) if r is not None]
+    for ranges in landed:
+        rows = outside(rows, ranges)
     new = stage(rows, "landing")
     if len(landed) < 2 or not new.isEmpty():
         write_version(new.filter("accepted").select(*LANDED_COLUMNS), posts_base)
@@ -74,33 +93,26 @@ def merge_author_profiles(current: DataFrame | None, update: DataFrame) -> DataF
     return agg.select("author_id", "_p.*", "n_posts", "_order")
 
 
-def _progress(p: DataFrame) -> DataFrame:
-    """The last offset of each feed partition in ``p``, as rows of the author table without an author."""
-    last = p.groupBy("feed_partition").agg(F.max("feed_offset").alias("feed_offset"))
-    return last.select(F.struct("feed_partition", "feed_offset").alias("_at"))
-
-
 def author_profile_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the feed's author profiles into an author table keyed by author id.
 
-    The table also remembers how far each feed partition has been merged, so a
-    run over a feed that has grown adds only its new posts. Returns the newest
-    table version.
+    The table also remembers the feed positions that it has merged, as ranges, so a run adds
+    only posts that are new to it, wherever in the feed they stand. Returns the newest table
+    version.
     """
     base = table_dir or new_output_dir(spark, "author_profiles")
     current = read_latest(spark, base)
-    p = posts(spark, data_dir, wide=True)
-    if current is not None:
-        done = current.filter(F.col("author_id").isNull()).select("_at.feed_partition", F.col("_at.feed_offset").alias("_done"))
-        p = p.join(done, "feed_partition", "left").filter(F.col("_done").isNull() | (F.col("feed_offset") > F.col("_done"))).drop("_done")
-    known = None if current is None else current.filter(F.col("author_id").isNotNull()).drop("_at")
-    merged = merge_author_profiles(known, author_profiles(p)).unionByName(_progress(p), allowMissingColumns=True)
+    known = done = None
+    p, new = posts(spark, data_dir, wide=True), position_ranges(feed(spark, data_dir))
     if current is not None:
-        merged = merged.unionByName(current.filter(F.col("author_id").isNull()), allowMissingColumns=True)
-        latest = merged.filter(F.col("author_id").isNull()).groupBy("_at.feed_partition").agg(F.max("_at").alias("_at")).select("_at")
-        merged = merged.filter(F.col("author_id").isNotNull()).unionByName(latest, allowMissingColumns=True)
-    folder = write_version(merged, base)
-    return spark.read.parquet(folder).filter(F.col("author_id").isNotNull()).select(
+        known = current.where("author_id IS NOT NULL").drop("_merged")
+        done = current.where("author_id IS NULL").select("_merged.*")
+        p, new = outside(p, done), merged_ranges(done.unionByName(new))
+    # Ranges are rows of the table without an author, so both change in one step.
+    merged = merge_author_profiles(known, author_profiles(p))
+    ranges = new.select(F.struct("feed_partition", "first", "last").alias("_merged"))
+    folder = write_version(merged.unionByName(ranges, allowMissingColumns=True), base)
+    return spark.read.parquet(folder).where("author_id IS NOT NULL").select(
         "author_id", "screen_name", "name", "followers_count", "lang", "last_ts", "n_posts"
     )
 

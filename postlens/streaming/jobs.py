@@ -9,17 +9,21 @@ a job once over a table folder, close its windows and return the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.time import bucket_start
 from postlens.operators import words as W
 from postlens.operators.dedup import DEDUP_COLUMNS
-from postlens.operators.parse import MALFORMED_COLUMNS, accepted_posts, malformed_messages, split_parsed
+from postlens.operators.parse import MALFORMED_COLUMNS, accepted_posts, malformed_messages, parsed_rows
+from postlens.operators.positions import merged_ranges, outside, position_ranges
 from postlens.operators.windows import fill_intervals
 from postlens.plans.feed import post_lines
 from postlens.sources.feed import FEED_TABLE, read_feed_stream, table_path
-from postlens.sources.sinks import new_output_dir
+from postlens.sources.sinks import new_output_dir, stage
+from postlens.streaming.reports import text_reports
 from postlens.streaming.runner import (
     close_windows,
     control_stream,
@@ -59,26 +63,37 @@ def malformed_messages_stream(spark: SparkSession, feed_path: str, base: str) ->
     return spark.read.parquet(f"{base}/quarantine")
 
 
+class _Landing:
+    """Adds each micro-batch's new positions to the posts and the quarantine."""
+
+    def __init__(self, posts: str, quarantine: str):
+        self.folders = {posts: LANDED, quarantine: MALFORMED_COLUMNS}
+        self.landed: DataFrame | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.landed is None:
+            # What an earlier run has landed, a batch that was cut off included, is read once.
+            self.landed = stage(merged_ranges(reduce(DataFrame.unionByName, (position_ranges(self.table(batch, f)) for f in self.folders))), "landed")
+        rows = outside(parsed_rows(batch).dropDuplicates(POSITION), self.landed).persist()
+        for folder, accepted in zip(self.folders, ("accepted", "NOT accepted")):
+            rows.where(accepted).select(*self.folders[folder]).write.mode("append").parquet(folder)
+        self.landed = stage(merged_ranges(self.landed.unionByName(position_ranges(rows))), "landed")
+        rows.unpersist()
+
+    @staticmethod
+    def table(batch: DataFrame, folder: str) -> DataFrame:
+        ensure_folder(batch.sparkSession, folder)
+        return batch.sparkSession.read.schema(batch.select(*POSITION).schema).parquet(folder)
+
+
 def land_posts_stream(spark: SparkSession, feed_path: str, base: str) -> DataFrame:
     """Land typed posts and a quarantine, each feed position once, across restarts.
 
-    A micro-batch leaves out positions that earlier ones have landed, however
-    long ago. Rows of a batch that was written twice after a failure are told
-    apart by position when the table is read.
+    A micro-batch leaves out positions that earlier ones have landed, however long ago. They
+    are known as a few ranges of offsets, so a batch doesn't read the tables.
     """
-    folders = {f"{base}/posts": LANDED, f"{base}/quarantine": MALFORMED_COLUMNS}
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        for folder, rows in zip(folders, split_parsed(batch)):
-            new = rows.select(*folders[folder]).dropDuplicates(POSITION)
-            if batch_id:
-                ensure_folder(spark, folder)
-                landed = spark.read.schema(new.schema).parquet(folder).select(*POSITION)
-                new = new.join(landed, POSITION, "left_anti").select(*folders[folder])
-            new.write.mode("append").parquet(folder)
-
-    run_batches_to_end(_feed_stream(spark, feed_path), land, f"{base}/_chk/land", mode="append")
-    return spark.read.parquet(f"{base}/posts").dropDuplicates(POSITION)
+    run_batches_to_end(_feed_stream(spark, feed_path), _Landing(f"{base}/posts", f"{base}/quarantine"), f"{base}/_chk/land", mode="append")
+    return spark.read.parquet(f"{base}/posts")
 
 
 def dedup_posts_stream(spark: SparkSession, feed_path: str, base: str) -> DataFrame:
@@ -251,6 +266,10 @@ def average_words_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_words_arrival_stream(spark, _feed_path(data_dir), new_output_dir(spark, "average_words_stream"))
 
 
+def text_reports_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports(spark, _feed_path(data_dir), new_output_dir(spark, "text_reports_stream"))
+
+
 def message_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_counts_arrival_stream(spark, _feed_path(data_dir), new_output_dir(spark, "message_counts_stream"))
 
