@@ -53,6 +53,7 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes | None] = {}
         self.firsts: dict[str, bytes] = {}
+        self.inner: dict[str, bytes] = {}
         self.letters = _letters_of_bytes()
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
@@ -80,9 +81,15 @@ class Encoder:
         """The ids of a piece that begins with a Latin letter, run by run."""
         word, *rest = RUNS.findall(piece)
         out = self.pieces.get(word) or self._word(word, self.space)
-        for k, run in enumerate(rest):
+        for k, run in enumerate(rest, 1):
+            if k % 2 and k < len(rest):
+                # White space is cut differently before a letter: encode one with it, and drop its id.
+                if run not in self.inner:
+                    self.inner[run] = self._ids([run + "a"])[0][:-4]
+                out += self.inner[run]
+                continue
             if run not in self.firsts:
-                self.firsts[run] = self._word(run, "") if k % 2 else self._ids([run])[0]
+                self.firsts[run] = self._ids([run])[0] if k % 2 else self._word(run, "")
             out += self.firsts[run]
         return out
 
@@ -92,6 +99,7 @@ class Encoder:
         if len(known) > REMEMBERED:
             known = self.pieces = {p: known[p] for p in pieces if p in known}
             self.firsts.clear()
+            self.inner.clear()
         others = []
         for piece in [p for p in pieces if p not in known]:
             if piece.isascii() and piece.isalpha():

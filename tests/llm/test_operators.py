@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from postlens.llm import decontamination, fingerprints, language_model, packing, pseudonyms, sharding, similarity_join, token_counts, token_files, toxicity
+from postlens.llm import decontamination, encoder, fingerprints, language_model, packing, pseudonyms, sharding, similarity_join, token_counts, token_files, toxicity
 
 WORDS = "amber birch cedar delta ember flint grove haven inlet jetty knoll larch maple north olive pearl quartz river stone thorn umber vale willow yarrow zephyr".split()
 SCHEMA = "doc_id long, text string, shard string"
@@ -142,6 +142,18 @@ def test_shards_fit_and_lose_nothing(spark, docs, rows, empty, tmp_path):
     assert len(hot) == 50 and hot.groupby("shard").n_bytes.sum().max() <= 1000
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_random_strings_equal_the_library(byte_bpe, name):
+    path = os.path.join(os.path.dirname(byte_bpe), name)
+    draw = np.random.default_rng(11)
+    parts = ["a", "Word", "été", "ß", "ñandú", "x1", "42", "7", ".", "...", ",", "-", "(", "'s", "'", "ª", "😂", "中", "e\u0301", " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\u00a0", "<|endoftext|>"]
+    texts = ["".join(parts[k] for k in draw.integers(0, len(parts), draw.integers(0, 14))) for _ in range(30_000)]
+    texts += ["One paragraph.\n\nAnother one.\n\n\nA third: 5\n\n6 of them.\n\n"]
+    ours = encoder.Encoder(path)
+    want = [np.array(e.ids, "<u4").tobytes() for e in ours.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, a, b in zip(texts, ours.encode(texts), want) if a != b] == []
+
+
 def test_token_counts_equal_one_go(docs, rows, byte_bpe):
     want = sorted((i or -1, len((t or "").encode()), len(plain_ids(byte_bpe, t))) for i, t, _ in rows)
     for chunk in (1 << 16, 700):
