@@ -8,6 +8,7 @@ file system and leaves clean-up of old versions to the operator.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -42,6 +43,11 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/postlens/{job}/{_stamp()}"
 
 
+def result_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder for what ``job`` makes of ``data_dir``: always the same, so a rerun replaces the result."""
+    return f"{work_root(spark)}/postlens/{job}/of-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
