@@ -23,7 +23,7 @@ from postlens.functions.time import bucket_start
 from postlens.operators.parse import MALFORMED_COLUMNS, parsed_rows
 from postlens.plans.reports import SEPARATOR
 from postlens.sources.feed import read_feed_stream
-from postlens.sources.sinks import newest_of_each, write_batch
+from postlens.sources.sinks import newest_of_each, stage, write_batch
 from postlens.streaming import tallies as T
 from postlens.streaming.runner import finish, start_batches
 
@@ -103,7 +103,8 @@ class _Reports:
             gaps += [(name, min(low, old_low), old_low), (name, old_high, max(high, old_high))]
             self.spans[name] = (min(low, old_low), max(high, old_high))
         if gaps:
-            segments = new.select("analysis", "segment").union(_segments_between(spark, gaps)).distinct()
+            # Once written, their size is known, and Spark broadcasts them while they are few.
+            segments = stage(new.select("analysis", "segment").union(_segments_between(spark, gaps)).distinct(), "segments")
             spans = spark.createDataFrame([(name, *span) for name, span in self.spans.items()], SPAN)
             lines = report_lines(stored.join(segments, ["analysis", "segment"], "left_semi"), segments, spans).persist()
             for name in self.spans:
