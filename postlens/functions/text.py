@@ -49,12 +49,15 @@ def long_word(word: Column | str, min_length: int = 5) -> Column:
     return F.octet_length(F.encode(w, "UTF-16BE")) >= 2 * min_length
 
 
+def all_match_words(text: Column | str) -> Column:
+    """Lower-cased words of a text for term matching, in order."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.transform(F.regexp_extract_all(t, F.lit(_MATCH_WORD), 0), lambda w: F.lower(w))
+
+
 def match_words(text: Column | str) -> Column:
     """Lower-cased words of a text for term matching (distinct, unordered)."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.array_distinct(
-        F.transform(F.regexp_extract_all(t, F.lit(_MATCH_WORD), 0), lambda w: F.lower(w))
-    )
+    return F.array_distinct(all_match_words(text))
 
 
 def format_nullable(c: Column) -> Column:

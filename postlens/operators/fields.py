@@ -40,24 +40,28 @@ def typed(v: Column, data_type: T.DataType) -> Column:
     raise ValueError(f"messages have no values of type {data_type.simpleString()}")
 
 
-def declared_fields(raw: DataFrame, schema: T.StructType | str) -> DataFrame:
-    """The fields of ``schema`` from every accepted message, beside the columns of ``raw``.
-
-    The result has the columns of ``raw`` but for ``value``, and ``fields``, a struct of
-    ``schema``. What is declared never changes which messages are accepted. A field that is
-    absent, null or of another JSON type gives null. Where an object repeats a key, the
-    message stays accepted with null fields.
-    """
+def fields_or_refusal(raw: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """The columns of ``raw``, whether each message is ``accepted``, and its ``fields`` by ``schema``."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     # The author decides whether a message is accepted, so it is always read.
     names = dict.fromkeys([*schema.names, "user"])
     leaves = T.StructType([T.StructField(n, T.VariantType()) for n in names] + [CORE_SCHEMA[-1]])
-    keep = [c for c in raw.columns if c != "value"]
-    rows = raw.select(*keep, "value", F.explode(F.array(from_message(leaves))).alias("_msg"))
+    rows = raw.select("*", F.explode(F.array(from_message(leaves))).alias("_msg"))
     user = F.schema_of_variant("_msg.user")
     well_formed = holds_post(F.col("_msg")) & (user.isNull() | user.rlike("^(OBJECT|VOID)"))
     # Only what this schema refuses is parsed again, by the schema that decides.
     accepted = F.when(well_formed, True).otherwise(holds_post(from_message(CORE_SCHEMA)))
     fields = F.struct(*(typed(F.col("_msg")[f.name], f.dataType).alias(f.name) for f in schema))
-    return rows.where(accepted).select(*keep, fields.alias("fields"))
+    return rows.select(*raw.columns, accepted.alias("accepted"), fields.alias("fields"))
+
+
+def declared_fields(raw: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """The fields of ``schema`` from every accepted message, beside the columns of ``raw``.
+
+    The result has the columns of ``raw`` but for ``value``, and ``fields``, a struct of
+    ``schema``. What is declared never changes which messages are accepted. A field that is
+    absent, null or of another JSON type gives null. Where an object repeats a key, the
+    message stays accepted with null fields.
+    """
+    return fields_or_refusal(raw, schema).where("accepted").drop("accepted", "value")

@@ -23,6 +23,7 @@ from postlens.operators.windows import fill_intervals
 from postlens.plans.feed import post_lines
 from postlens.sources.feed import FEED_TABLE, read_feed_stream, table_path
 from postlens.sources.sinks import new_output_dir, stage
+from postlens.streaming.bursts import hashtag_bursts
 from postlens.streaming.reports import text_reports
 from postlens.streaming.runner import (
     close_windows,
@@ -270,6 +271,10 @@ def text_reports_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_reports(spark, _feed_path(data_dir), new_output_dir(spark, "text_reports_stream"))
 
 
+def hashtag_bursts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hashtag_bursts(spark, _feed_path(data_dir), new_output_dir(spark, "hashtag_bursts_stream"))
+
+
 def message_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_counts_arrival_stream(spark, _feed_path(data_dir), new_output_dir(spark, "message_counts_stream"))
 
