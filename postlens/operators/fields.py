@@ -10,9 +10,10 @@ from postlens.functions.json import integer, truth, words_of
 from postlens.operators.parse import CORE_SCHEMA, from_message, holds_post
 
 
-def _member(v: Column, name: str) -> Column:
-    quote = '"' if "'" in name else "'"
-    return F.try_variant_get(v, f"$[{quote}{name}{quote}]", "variant")
+def _members(v: Column, names: list[str]) -> Column:
+    """The values of an object under ``names``, as a struct; null where ``v`` is no object."""
+    quoted = (name.replace("`", "``") for name in names)
+    return F.try_variant_get(v, "$", f"struct<{', '.join(f'`{name}`: variant' for name in quoted)}>")
 
 
 def typed(v: Column, data_type: T.DataType) -> Column:
@@ -35,8 +36,9 @@ def typed(v: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.ArrayType):
         return F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda e: typed(e, data_type.elementType))
     if isinstance(data_type, T.StructType):
-        fields = [typed(_member(v, f.name), f.dataType).alias(f.name) for f in data_type]
-        return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.struct(*fields))
+        found = _members(v, data_type.names)
+        fields = F.transform(F.array(found), lambda o: F.struct(*(typed(o[f.name], f.dataType).alias(f.name) for f in data_type)))
+        return F.when(found.isNotNull(), fields[0])
     raise ValueError(f"messages have no values of type {data_type.simpleString()}")
 
 
@@ -48,8 +50,8 @@ def fields_or_refusal(raw: DataFrame, schema: T.StructType | str) -> DataFrame:
     names = dict.fromkeys([*schema.names, "user"])
     leaves = T.StructType([T.StructField(n, T.VariantType()) for n in names] + [CORE_SCHEMA[-1]])
     rows = raw.select("*", F.explode(F.array(from_message(leaves))).alias("_msg"))
-    user = F.schema_of_variant("_msg.user")
-    well_formed = holds_post(F.col("_msg")) & (user.isNull() | user.rlike("^(OBJECT|VOID)"))
+    user = F.col("_msg.user")
+    well_formed = holds_post(F.col("_msg")) & (user.isNull() | F.is_variant_null(user) | _members(user, ["id"]).isNotNull())
     # Only what this schema refuses is parsed again, by the schema that decides.
     accepted = F.when(well_formed, True).otherwise(holds_post(from_message(CORE_SCHEMA)))
     fields = F.struct(*(typed(F.col("_msg")[f.name], f.dataType).alias(f.name) for f in schema))
