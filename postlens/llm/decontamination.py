@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.columns import free_name
 from postlens.sources.sinks import stage
 
 WINDOW = 10
@@ -77,7 +78,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     ``n_hit`` counts the words inside any occurrence of a window, and
     ``item_ids`` lists the items with an occurring window. Null or wordless
     texts have no words; without items nothing is hit. Repeated rows are each
-    reported; items without an id mark words but are not listed.
+    reported; items without an id mark words but are not listed. A new column whose name
+    is taken gets an underscore at its end.
     """
     windows = stage(item_windows(items, window), "item_windows")
     table = _bit_table(windows)
@@ -101,7 +103,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     hit = F.when(F.col("window").isNotNull(), F.struct(start.alias("start"), (start + F.size("window") - 1).alias("end")))
     per_doc = places.join(windows, same, "left").groupBy("doc.row").agg(F.first("doc").alias("doc"), F.first("n_words").alias("n_words"), F.collect_set(hit).alias("hits"), F.collect_set("item_id").alias("item_ids"))
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["end"]))))
-    return per_doc.select(*(F.col(f"doc.`{c}`") for c in kept), F.col("n_words").cast("long"), F.size(covered).cast("long").alias("n_hit"), "item_ids")
+    return per_doc.select(*(F.col(f"doc.`{c}`") for c in kept), F.col("n_words").cast("long").alias(free_name("n_words", docs)), F.size(covered).cast("long").alias(free_name("n_hit", docs)), F.col("item_ids").alias(free_name("item_ids", docs)))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, max_share: float = 0.0, window: int = WINDOW) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import similarity_join
+from postlens.llm.columns import free_name
 from postlens.llm.text_arrays import min_hashes, mix, permutations, shingle_hashes, stretches, word_hashes
 from postlens.sources.sinks import stage
 
@@ -120,9 +121,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, least: float = LIKENESS
     Texts that share a band of their fingerprints are compared by the true Jaccard
     likeness: first with two texts of each band, then, in bands that still hold
     several groups, with all texts of the others. Texts without words are in no
-    group (null).
+    group (null). If ``docs`` has a column ``group``, the new one is called ``group_``.
     """
     rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "documents")
     found = similarity_join.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), words, round(100 * least, 9), _bands)
-    groups = found.select(F.col("doc_id").alias("__row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"))
+    groups = found.select(F.col("doc_id").alias("__row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias(free_name("group", docs)))
     return rows.join(groups, "__row").drop("__row")

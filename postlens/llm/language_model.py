@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.llm.columns import free_name
 from postlens.llm.text_arrays import mix, stretches, word_hashes
 from postlens.sources.sinks import stage
 
@@ -188,7 +189,8 @@ def score(docs: DataFrame, fitted: Fitted) -> DataFrame:
 
     ``score`` is the log10 probability of the text and its end, ``base_score``
     the same by add-one smoothed word frequencies. Empty and null texts are an
-    end alone. In both, all words never seen are one outcome.
+    end alone. In both, all words never seen are one outcome. A new column whose name is
+    taken gets an underscore at its end.
     """
     kept = [c for c in docs.columns if c != "text"]
     base = fitted.total + fitted.distinct + 1
@@ -235,4 +237,8 @@ def score(docs: DataFrame, fitted: Fitted) -> DataFrame:
     def whole(a: str, b: str) -> Column:
         return F.col(a) + F.coalesce(b, F.lit(0))
 
-    return joined.select(*(F.col(f"doc.`{c}`") for c in kept), "n_tokens", whole("known", "more_known").cast("long").alias("n_known"), whole("base", "more_base").alias("base_score"), whole("model", "more_model").alias("score"))
+    added = {
+        "n_tokens": F.col("n_tokens"), "n_known": whole("known", "more_known").cast("long"),
+        "base_score": whole("base", "more_base"), "score": whole("model", "more_model"),
+    }
+    return joined.select(*(F.col(f"doc.`{c}`") for c in kept), *(c.alias(free_name(name, docs)) for name, c in added.items()))

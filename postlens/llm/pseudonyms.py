@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from postlens.llm.columns import free_name
+
 ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
@@ -253,10 +255,11 @@ def replace_values(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and ``found``: the kind, start and end of each value.
 
-    ``found`` must not be a column yet. Null texts stay null with nothing found.
+    If ``docs`` has a column ``found``, the new one is called ``found_``. Null texts stay null with nothing found.
     Texts keep their length in characters except where a date or an address of
     the same format is written with another number of digits.
     """
+    name = free_name("found", docs)
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -265,8 +268,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
             texts = batch["text"].to_pylist()
             done = [replace_values(t, secret) if t and _HINT.search(t) else (t, []) for t in texts]
             found = pa.array([[dict(zip(("kind", "start", "end"), s)) for s in x[1]] for x in done], spans)
-            columns = {n: batch[n] for n in batch.schema.names} | {"text": pa.array([x[0] for x in done], batch["text"].type), "found": found}
+            columns = {n: batch[n] for n in batch.schema.names} | {"text": pa.array([x[0] for x in done], batch["text"].type), name: found}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     found = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
-    return docs.mapInArrow(replace, T.StructType([*docs.schema.fields, T.StructField("found", found)]))
+    return docs.mapInArrow(replace, T.StructType([*docs.schema.fields, T.StructField(name, found)]))

@@ -6,27 +6,31 @@ are too large on one more bit, so small ones keep their short prefix. Sizes come
 from one histogram of fine hash cells, so the rows themselves are read once for
 the sizes and once for the writing, however often buckets split.
 
-The last bits of a row's hash come from the row, not its key, so a key that is too
-large for one shard splits like any other bucket.
+The last bits of a row's hash come from its text, not its key, so a key that is too
+large for one shard splits like any other bucket. Copies of one text under one key,
+which no bit tells apart, are dealt out by their place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.sources.sinks import new_output_dir, stage
+from postlens.llm.columns import all_of, free_name
+from postlens.sources.sinks import stage
 
 SHARD_BYTES = 16 * 1024 * 1024
 #: Bits of the fine cells that sizes are summed in. Only cells over the limit by
 #: themselves are cut into cells of the next size.
 CELL_BITS = (24, 44, 62)
-#: The first bits of a row's hash come from its key, the rest from the row itself.
+#: The first bits of a row's hash come from its key, the rest from its text.
 KEY_BITS = 40
+#: Buckets are looked up by prefixes whose length is a multiple of this, the next one to theirs.
+STRIDE = 4
 
 
 def _hash(keys: list[str]) -> Column:
-    own = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), KEY_BITS)
+    own = F.shiftrightunsigned(F.xxhash64("text"), KEY_BITS)
     return F.shiftleft(F.shiftrightunsigned(F.xxhash64(*(F.col(f"`{k}`") for k in keys)), 64 - KEY_BITS), 64 - KEY_BITS).bitwiseOR(own)
 
 
@@ -35,42 +39,45 @@ def _prefix(hashed: Column, bits: int) -> Column:
     return F.shiftrightunsigned(hashed, 64 - bits) if bits else F.lit(0).cast("long")
 
 
-def directories(sizes: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
-    """The directory for rows of ``sizes`` (hash, n_bytes), as (bits, table) from short to long.
+def buckets_of(sizes: DataFrame, limit: int) -> DataFrame:
+    """The buckets for rows of ``sizes`` (hash, n_bytes): bits, prefix, copies.
 
-    Each table maps a slot, the first ``bits`` bits of a hash, to its shard:
-    slot, shard (the bits that name it), shard_bytes. Rows found in one table
-    need no later one.
+    A bucket holds the rows whose hash begins with its prefix. ``copies`` marks those that
+    are over the limit though no bits are left: one row, or several that are alike.
     """
-    found, known = [], 0
+    found, known = None, 0
     for cell_bits in CELL_BITS:
         cells = stage(sizes.groupBy(_prefix(F.col("hash"), cell_bits).alias("cell")).agg(F.sum("n_bytes").alias("n_bytes")), "cells")
-        still, buckets, bits = cells, [], known
         for bits in range(known, cell_bits + 1):
-            sums = stage(still.groupBy(F.shiftright("cell", cell_bits - bits).alias("prefix")).agg(F.sum("n_bytes").alias("shard_bytes")), "buckets")
-            over = F.col("shard_bytes") > limit
-            if cell_bits == CELL_BITS[-1] and bits == cell_bits:
-                over = F.lit(False)  # a single row
-            buckets.append(sums.where(~over).withColumn("bits", F.lit(bits)))
+            sums = stage(cells.groupBy(F.shiftright("cell", cell_bits - bits).alias("prefix")).agg(F.sum("n_bytes").alias("n_bytes")), "buckets")
+            over, last = F.col("n_bytes") > limit, bits == CELL_BITS[-1]
+            buckets = sums.where(F.lit(last) | ~over).select(F.lit(bits).alias("bits"), "prefix", over.alias("copies"))
+            found = buckets if found is None else found.unionByName(buckets)
             too_large = sums.where(over).select("prefix")
-            if too_large.isEmpty():
-                too_large = None
-                break
-            still = still.withColumn("prefix", F.shiftright("cell", cell_bits - bits)).join(too_large, "prefix", "left_semi").select("cell", "n_bytes")
-        table = buckets[0]
-        for bucket in buckets[1:]:
-            table = table.unionByName(bucket)
-        # A bucket of fewer bits than the directory has fills several of its slots.
-        wide = F.lit(bits) - F.col("bits")
-        first = F.expr(f"shiftleft(prefix, {bits} - bits)")
-        slots = F.sequence(first, first + F.expr(f"shiftleft(1L, {bits} - bits)") - 1)
-        name = F.when(F.col("bits") == 0, F.lit("all")).otherwise(F.concat(F.lit("b"), F.expr("lpad(bin(prefix), bits, '0')")))
-        found.append((bits, stage(table.where(wide >= 0).select(F.explode(slots).alias("slot"), name.alias("shard"), "shard_bytes"), "directory")))
-        if too_large is None:
-            break
+            if last or too_large.isEmpty():
+                return stage(found, "directory")
+            cells = cells.withColumn("prefix", F.shiftright("cell", cell_bits - bits)).join(too_large, "prefix", "left_semi").select("cell", "n_bytes")
         sizes = sizes.withColumn("prefix", _prefix(F.col("hash"), cell_bits)).join(too_large, "prefix", "left_semi").select("hash", "n_bytes")
         known = cell_bits + 1
-    return found
+
+
+def _placed(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``rows`` with ``bucket``: the shard's name and whether it holds copies.
+
+    There is one small join for each STRIDE of prefix lengths in use. A bucket fills at most
+    2 ** (STRIDE - 1) slots of its table, so the directory stays as small as the number of shards.
+    """
+    name = F.when(F.col("bits") == 0, F.lit("all")).otherwise(F.concat(F.lit("b"), F.expr("lpad(bin(prefix), bits, '0')")))
+    named = buckets.select("bits", "prefix", (F.ceil(F.col("bits") / STRIDE) * STRIDE).cast("int").alias("length"), F.struct(name.alias("shard"), "copies").alias("found"))
+    rows = rows.withColumn("bucket", F.lit(None).cast(named.schema["found"].dataType))
+    for length in sorted(r.length for r in named.select("length").distinct().collect()):
+        spare = F.lit(length) - F.col("bits")
+        first = F.expr(f"shiftleft(prefix, {length} - bits)")
+        slots = F.sequence(first, first + F.expr(f"shiftleft(1L, {length} - bits)") - 1)
+        table = named.where((F.col("length") == length) & (spare >= 0)).select(F.explode(slots).alias("slot"), "found")
+        rows = rows.withColumn("slot", _prefix(F.col("hash"), length)).join(table, "slot", "left")
+        rows = rows.withColumn("bucket", F.coalesce("bucket", "found")).drop("slot", "found")
+    return rows
 
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES, keys: tuple[str, ...] = ("doc_id",)) -> None:
@@ -80,13 +87,19 @@ def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES, keys: t
     its shard by hashing. Rows of one key part only where the key alone is over
     the limit. One row over the limit is a shard of its own. Null texts count no
     bytes; null keys are a key like others. The files also hold n_bytes and
-    shard_bytes. Every row is in exactly one shard.
+    shard_bytes; these and ``shard`` get an underscore at their end if ``docs`` has such a
+    column. Every row is in exactly one shard.
     """
-    hashed = docs.select("*", _hash(list(keys)).alias("__hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    sizes = stage(hashed.select(F.col("__hash").alias("hash"), "n_bytes"), "sizes")
-    placed = hashed.withColumn("shard", F.lit(None).cast("string")).withColumn("shard_bytes", F.lit(None).cast("long"))
-    for bits, table in directories(sizes, limit):
-        here = table.select(F.col("slot").alias("__slot"), F.col("shard").alias("__shard"), F.col("shard_bytes").alias("__bytes"))
-        joined = placed.withColumn("__slot", _prefix(F.col("__hash"), bits)).join(here, "__slot", "left")
-        placed = joined.withColumn("shard", F.coalesce("shard", "__shard")).withColumn("shard_bytes", F.coalesce("shard_bytes", "__bytes")).drop("__slot", "__shard", "__bytes")
-    placed.drop("__hash").repartition("shard").write.partitionBy("shard").parquet(folder)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    rows = docs.select(F.struct(*all_of(docs)).alias("row"), _hash(list(keys)).alias("hash"), size.alias("n_bytes"))
+    placed = _placed(rows, buckets_of(stage(rows.select("hash", "n_bytes"), "sizes"), limit))
+    # Of copies, a shard takes as many neighbouring rows of one task as fit.
+    row = F.monotonically_increasing_id()
+    task, at = F.shiftright(row, 33), row.bitwiseAND(F.lit((1 << 33) - 1))
+    fit = F.greatest(F.floor(F.lit(limit) / F.greatest("n_bytes", F.lit(1))), F.lit(1))
+    dealt = F.concat_ws("-", "bucket.shard", task.cast("string"), F.floor(at / fit).cast("string"))
+    shard, n_bytes, shard_bytes = (free_name(n, docs) for n in ("shard", "n_bytes", "shard_bytes"))
+    named = placed.select("row", "n_bytes", F.when(F.col("bucket.copies"), dealt).otherwise(F.col("bucket.shard")).alias("name"))
+    whole = F.sum("n_bytes").over(Window.partitionBy("name"))
+    result = named.repartition("name").select("row.*", F.col("n_bytes").alias(n_bytes), whole.alias(shard_bytes), F.col("name").alias(shard))
+    result.write.partitionBy(shard).parquet(folder)

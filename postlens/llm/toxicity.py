@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.llm.columns import all_of, free_name
 from postlens.llm.text_arrays import lanes_of, prefix_hashes, stretches, word_hashes, word_spans
 
 #: Labelled texts a fit reads at most, chosen by a hash of their id.
@@ -120,7 +121,11 @@ def train(labelled: DataFrame, most: int = MAX_LABELLED) -> np.ndarray:
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher: likelier toxic). Null and empty texts score by the bias alone."""
+    """``docs`` with ``score`` (0 to 1, higher: likelier toxic). Null and empty texts score by the bias alone.
+
+    If ``docs`` has such a column, the new one is called ``score_``.
+    """
+    name = free_name("score", docs)
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # of fixed size, whatever the corpus
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +137,12 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 sums = np.concatenate([[0], np.cumsum(w[found], dtype=np.float64)])
                 z[row : row + len(first) - 1] += sums[first[1:]] - sums[first[:-1]]
             names = batch.schema.names
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))], [*names, "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))], [*names, name])
+
+    return docs.mapInArrow(rate, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
+
 
-    return docs.mapInArrow(rate, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
+def drop_toxic(docs: DataFrame, weights: np.ndarray, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, with their own columns only."""
+    rated = score(docs, weights)
+    return rated.where(F.col(rated.columns[-1]) < limit).select(*all_of(docs))

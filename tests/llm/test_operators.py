@@ -284,3 +284,33 @@ def test_phone_numbers_in_any_grouping(text, value):
 
 def test_too_few_digits_are_no_phone_number():
     assert pseudonyms.replace_values("up +12 34 56 and +1 2", b"key") == ("up +12 34 56 and +1 2", [])
+
+
+def test_shards_of_one_frequent_key_and_of_copies(spark, tmp_path):
+    # Half of all rows share one key, and the table comes out of a join; a third of it is one text.
+    ids = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 7, id) AS doc_id")
+    table = ids.join(spark.range(6000), "id").selectExpr("doc_id", "if(id % 3 = 0, repeat('same', 50), repeat(string(id), 50)) AS text", "'mine' AS shard", "1 AS n_bytes")
+    sharding.write_shards(table, str(tmp_path / "shards"), limit=20_000)
+    found = spark.read.parquet(str(tmp_path / "shards")).toPandas()
+    assert sorted(zip(found.doc_id, found.text)) == sorted(map(tuple, table.select("doc_id", "text").collect()))
+    assert set(found["shard"]) == {"mine"} and set(found.n_bytes) == {1} and (found.n_bytes_ == found.text.str.len()).all()
+    sums = found.groupby("shard_").agg(total=("n_bytes_", "sum"), said=("shard_bytes", "max"))
+    assert (sums.total == sums.said).all() and sums.total.max() <= 20_000 and len(sums) < 8 * found.n_bytes_.sum() / 20_000
+
+
+def test_columns_with_the_names_of_results_are_kept(spark, docs, byte_bpe):
+    names = ["score", "found", "group", "n_words", "n_hit", "item_ids", "n_tokens", "n_known", "base_score", "n_bytes", "level", "part"]
+    mine = docs.selectExpr("doc_id", "text", *(f"'{n}' AS {n}" for n in names))
+    items = spark.createDataFrame([(1, "amber birch")], "item_id long, text string")
+    weights = toxicity.train(docs.where("false").selectExpr("doc_id", "text", "1 AS label"))
+    fitted = language_model.fit(docs)
+    results = {
+        "score_": toxicity.score(mine, weights), "found_": pseudonyms.pseudonymise(mine, "key"), "group_": fingerprints.near_duplicates(mine),
+        "n_hit_": decontamination.find_passages(mine, items), "base_score_": language_model.score(mine, fitted),
+    }
+    for added, result in results.items():
+        assert added in result.columns and result.where(" AND ".join(f"{n} = '{n}'" for n in names)).count() == docs.count()
+    assert toxicity.drop_toxic(mine, weights, 0.6).columns == mine.columns
+    for same in (similarity_join.keep_one(mine), decontamination.drop_contaminated(mine, items)):
+        assert same.columns == mine.columns
+    assert token_counts.count_tokens(mine, byte_bpe).count() == packing.pack_documents(mine, byte_bpe).where("piece = 0").count() == docs.count()
