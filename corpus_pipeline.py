@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import decontamination, packing, pseudonyms, similarity_join, toxicity
+from postlens.llm.columns import all_of
 from postlens.llm.encoder import tokenizer_path
 from postlens.sources.feed import table_path
 from postlens.sources.sinks import stage
@@ -20,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents that the classifier, trained on the labelled ones, does not call toxic."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("toxic").alias("label"))
     weights = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, weights).where("score < 0.5").drop("score")
+    return toxicity.drop_toxic(docs, weights)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with pseudonyms in place of personal data and secrets."""
-    return pseudonyms.pseudonymise(docs, key="postlens").drop("found")
+    return pseudonyms.pseudonymise(docs, key="postlens").select(*all_of(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
