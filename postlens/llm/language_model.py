@@ -1,7 +1,7 @@
 """A hashed maximum-entropy language model over words.
 
-All words of the training texts fall into classes of about CLASS words by their hash, so
-the number of classes follows from the vocabulary. A word's probability is that of its
+All words of the training texts fall into classes by their hash, about as many as there
+are words in a class, so both grow with the vocabulary. A word's probability is that of its
 class in its context, times the word's share of the class. The softmax over classes is
 factored into a binary tree: a class is the product of the decisions on the way to its leaf.
 Each decision is log-linear: it starts from the frequencies below it and adds hashed
@@ -33,8 +33,8 @@ from postlens.llm.columns import free_name
 from postlens.llm.text_arrays import mix, stretches, word_hashes
 from postlens.sources.sinks import stage
 
-#: Words in a class, and weights for each word of the vocabulary.
-CLASS, SPREAD = 64, 6
+#: Weights for each word of the vocabulary.
+SPREAD = 6
 #: Words whose counts every task holds; the counts of all others are joined.
 TABLE = 200_000
 BATCH, RATE = 1 << 10, 0.3
@@ -146,7 +146,7 @@ def fit(texts: DataFrame) -> Fitted:
     texts = texts.select("text")
     counts = stage(texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     total, distinct, single = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    depth = max(1, (distinct // CLASS).bit_length())
+    depth = max(1, (distinct.bit_length() + 1) // 2)
     masses = counts.groupBy(F.shiftrightunsigned("word", 64 - depth).alias("leaf")).agg(F.sum("n").alias("n")).toArrow()
     mass = np.zeros(1 << depth)
     mass[masses["leaf"].to_numpy()] = masses["n"].to_numpy()
