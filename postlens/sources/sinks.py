@@ -113,10 +113,16 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet", p
     df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by or []).save(f"{target}.{attempt:03d}")
 
 
-def read_batches(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
-    """What all micro-batches have written under ``base``, each once, with the column ``batch``."""
+def read_batches(spark: SparkSession, base: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+    """What all micro-batches have written under ``base``, each once.
+
+    With ``schema`` only its columns are read, and there may be no batch yet; without, folders
+    such as ``batch`` are columns too.
+    """
     newest = {folder.rpartition(".")[0]: folder for folder in complete_versions(spark, base, _BATCH_PREFIX)}
-    return spark.read.format(fmt).option("basePath", base).load(list(newest.values()))
+    if schema is None:
+        return spark.read.format(fmt).option("basePath", base).load(list(newest.values()))
+    return spark.read.format(fmt).schema(schema).load(list(newest.values())) if newest else spark.createDataFrame([], schema)
 
 
 def newest_of_each(spark: SparkSession, base: str, prefix: str) -> dict[str, str]:

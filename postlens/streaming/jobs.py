@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from postlens.functions.time import bucket_start
 from postlens.operators import words as W
-from postlens.operators.dedup import DEDUP_COLUMNS
+from postlens.operators.dedup import first_arrival_per_id
 from postlens.operators.parse import MALFORMED_COLUMNS, accepted_posts, malformed_messages, parsed_rows
 from postlens.operators.positions import merged_ranges, outside, position_ranges
 from postlens.operators.windows import fill_intervals
 from postlens.plans.feed import post_lines
 from postlens.sources.feed import FEED_TABLE, read_feed_stream, table_path
-from postlens.sources.sinks import new_output_dir, stage
+from postlens.sources.sinks import new_output_dir, read_batches, stage, write_batch
 from postlens.streaming.bursts import hashtag_bursts
 from postlens.streaming.reports import text_reports
 from postlens.streaming.runner import (
@@ -50,11 +50,18 @@ def _feed_stream(spark: SparkSession, feed_path: str) -> DataFrame:
 
 
 def post_dump_stream(spark: SparkSession, feed_path: str, base: str) -> DataFrame:
-    """Append '<id> - <text>' lines for accepted messages, as a table and as UTF-8 text."""
-    lines = post_lines(accepted_posts(_feed_stream(spark, feed_path)))
-    run_to_end(lines, "parquet", f"{base}/lines", f"{base}/_chk/lines")
-    run_to_end(lines.select("line"), "text", f"{base}/text", f"{base}/_chk/text")
-    return spark.read.parquet(f"{base}/lines")
+    """Append '<id> - <text>' lines for accepted messages, as a table and as UTF-8 text; set others aside."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = parsed_rows(batch).persist()
+        lines = post_lines(rows.where("accepted"))
+        write_batch(lines, f"{base}/lines", batch_id)
+        write_batch(lines.select("line"), f"{base}/text", batch_id, "text")
+        write_batch(rows.where("NOT accepted").select(*MALFORMED_COLUMNS), f"{base}/quarantine", batch_id)
+        rows.unpersist()
+
+    run_batches_to_end(_feed_stream(spark, feed_path), write, f"{base}/_chk/lines", mode="append")
+    return read_batches(spark, f"{base}/lines", schema="feed_partition int, feed_offset long, line string")
 
 
 def malformed_messages_stream(spark: SparkSession, feed_path: str, base: str) -> DataFrame:
@@ -100,30 +107,22 @@ def land_posts_stream(spark: SparkSession, feed_path: str, base: str) -> DataFra
 def dedup_posts_stream(spark: SparkSession, feed_path: str, base: str) -> DataFrame:
     """Pass each post id on from its first arrival (earliest arrival, then position).
 
-    The stream keeps the best row per id as state and appends each improved
-    row as it is found; the table's answer is the best row per id over all
-    appended rows. Replaying a batch appends the same rows again, which does
-    not change that answer.
+    Each micro-batch appends its own first arrivals; the table's answer is the best row per
+    id over all of them. No state is kept, however many posts there are, and replaying a
+    batch appends the same rows again, which does not change that answer.
     """
-    p = accepted_posts(_feed_stream(spark, feed_path)).filter(F.col("id").isNotNull())
-    order = F.struct("arrival_ts", "feed_partition", "feed_offset")
-    row = F.struct(*[c for c in DEDUP_COLUMNS if c != "id"])
-    best = p.groupBy("id").agg(F.min_by(row, order).alias("_r"))
     updates = f"{base}/updates"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.select("id", "_r.*").write.mode("append").parquet(updates)
+        first_arrival_per_id(accepted_posts(batch)).write.mode("append").parquet(updates)
 
-    run_batches_to_end(best, append, f"{base}/_chk/best")
+    run_batches_to_end(_feed_stream(spark, feed_path), append, f"{base}/_chk/best", mode="append")
     return resolve_first_arrivals(spark.read.parquet(updates))
 
 
 def resolve_first_arrivals(updates: DataFrame) -> DataFrame:
     """The best (earliest) row per id among appended update rows."""
-    order = F.struct("arrival_ts", "feed_partition", "feed_offset")
-    row = F.struct(*[c for c in DEDUP_COLUMNS if c != "id"])
-    best = updates.groupBy("id").agg(F.min_by(row, order).alias("_r"))
-    return best.select("id", *[F.col(f"_r.{c}").alias(c) for c in DEDUP_COLUMNS if c != "id"])
+    return first_arrival_per_id(updates)
 
 
 # --- windowed jobs ---------------------------------------------------------
@@ -161,10 +160,13 @@ def average_words_arrival_stream(spark: SparkSession, feed_path: str, base: str,
     Also writes ``post_words``, one row per English post.
     """
     e = W.words_per_post(W.english_posts(accepted_posts(_feed_stream(spark, feed_path))))
-    per_post = e.select("feed_partition", "feed_offset", "arrival_ts", "id", "n_words")
-    run_to_end(per_post, "parquet", f"{base}/post_words", f"{base}/_chk/post_words")
-    ev = e.select(_arrival_window(interval_ms).alias("window_start"), "n_words")
-    per = summed_batches(ev, ["window_start"], {"total_words": F.col("n_words"), "n_posts": F.lit(1)}, base)
+    post = ["feed_partition", "feed_offset", "arrival_ts", "id", "n_words"]
+
+    def write_posts(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*post), f"{base}/post_words", batch_id)
+
+    ev = e.select(*post, _arrival_window(interval_ms).alias("window_start"))
+    per = summed_batches(ev, ["window_start"], {"total_words": F.col("n_words"), "n_posts": F.lit(1)}, base, write_posts)
     filled = fill_intervals(per, "window_start", interval_ms, {"total_words": F.lit(0).cast("bigint"), "n_posts": F.lit(0).cast("bigint")})
     return filled.select(
         "window_start", "total_words", "n_posts",

@@ -92,12 +92,15 @@ def ensure_control(spark: SparkSession, base: str) -> None:
     ensure_folder(spark, f"{base}/_control")
 
 
-def summed_batches(events: DataFrame, keys: list[str], sums: dict[str, Column], base: str) -> DataFrame:
+def summed_batches(
+    events: DataFrame, keys: list[str], sums: dict[str, Column], base: str, beside: Callable[[DataFrame, int], None] | None = None
+) -> DataFrame:
     """Sums of a stream per key over all its batches, however late a row arrives.
 
     Every micro-batch appends its own sums with its number. They are added up
     when read, one row per batch and key, so a batch that was written twice
     after a failure counts once. No row is ever too late, and no state is kept.
+    ``beside`` can write something else from each batch, which is read once for both.
     """
     spark = events.sparkSession
     parts = f"{base}/parts"
@@ -106,7 +109,11 @@ def summed_batches(events: DataFrame, keys: list[str], sums: dict[str, Column],
         return df.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(n) for n, c in sums.items()])
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        if beside:
+            batch = batch.persist()
+            beside(batch, batch_id)
         totals(batch).withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(parts)
+        batch.unpersist()
 
     run_batches_to_end(events, append, f"{base}/_chk/parts", mode="append")
     ensure_folder(spark, parts)

@@ -9,7 +9,7 @@ from postlens.operators.parse import parsed_rows
 from postlens.sources.sinks import read_batches, write_batch
 from postlens.streaming.runner import finish, start_batches
 
-LOADED = ["id", "user_id", "lang", "text", "ts"]
+LOADED = "id string, user_id string, lang string, text string, ts long"
 
 
 def load_text_messages(spark: SparkSession, folder: str, base: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -28,14 +28,14 @@ def load_text_messages(spark: SparkSession, folder: str, base: str, max_files_pe
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = parsed_rows(batch).persist()
-        write_batch(rows.where("accepted").select(*LOADED), f"{base}/posts", batch_id)
+        write_batch(rows.where("accepted").select("id", "user_id", "lang", "text", "ts"), f"{base}/posts", batch_id)
         write_batch(rows.where("NOT accepted").select("value"), f"{base}/malformed", batch_id)
         rows.unpersist()
 
     finish(start_batches(lines, load, f"{base}/_chk/text_files"))
-    return read_batches(spark, f"{base}/posts").select(*LOADED)
+    return read_batches(spark, f"{base}/posts", schema=LOADED)
 
 
 def malformed_lines(spark: SparkSession, base: str) -> DataFrame:
     """The lines under ``base`` that were no messages."""
-    return read_batches(spark, f"{base}/malformed").select("value")
+    return read_batches(spark, f"{base}/malformed", schema="value string")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postlens.operators.parse import accepted_posts
 from postlens.plans import feed
 from postlens.sources.feed import RAW_SCHEMA
+from postlens.sources.sinks import read_batches
 from postlens.streaming import jobs as S
 from tests.compare import diff, rows_of
 
@@ -71,7 +72,7 @@ def test_restart_gives_batch_answer(spark, data_root, landed):
     assert _same(live, want_live) is None
     assert _same(lang, want_live.filter(F.col("n") > 20)) is None
 
-    dump = spark.read.parquet(f"{base['dump']}/lines")
+    dump = read_batches(spark, f"{base['dump']}/lines").drop("batch")
     assert _same(dump, feed.post_lines(posts)) is None
     from postlens.plans.analysis import dedup_redeliveries
     from postlens.plans.tables import land_posts

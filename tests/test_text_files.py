@@ -25,6 +25,7 @@ def test_loading_again_adds_new_files_only(spark):
         posts = load_text_messages(spark, folder, at)
         return sorted(map(repr, posts.collect())), sorted(r.value for r in malformed_lines(spark, at).collect())
 
+    assert tables(base) == ([], [])  # an empty folder
     write(0)
     first = tables(base)
     assert tables(base) == first and len(first[0]) == 2 and first[1] == ["", "{broken"]
