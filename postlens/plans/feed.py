@@ -321,7 +321,8 @@ def language_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of author language and the post's own language tag, with counts."""
     raw = feed(spark, data_dir)
     parsed = P.parse_messages(raw, wide=True).filter(F.col("_accepted"))
-    has_key = F.array_contains(F.json_object_keys(F.col("value")), "lang")
+    # Only a null leaves open whether the key is there.
+    has_key = F.col("_msg.lang").isNotNull() | F.array_contains(F.json_object_keys(F.col("value")), "lang")
     sel = parsed.filter(has_key).select(
         F.when(F.col("_msg.user").isNull(), F.lit("unknown")).otherwise(F.col("_msg.user.lang")).alias("author_lang"),
         F.col("_msg.lang").alias("post_lang"),

@@ -14,7 +14,6 @@ only when its feed is complete: data arriving after the marker is late.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession

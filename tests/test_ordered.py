@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from postlens.operators.ordered import behind_watermark, sessions, value_changes
 from tests.feeds import at_ms
