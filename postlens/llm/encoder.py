@@ -119,7 +119,8 @@ class Encoder:
             return self._ids(texts)
         split = pc.split_pattern(pa.array(texts, pa.string()), " ")
         coded = split.flatten().dictionary_encode()
-        pieces, heads = coded.dictionary.to_pylist(), [t.partition(" ")[0] for t in texts]
+        # By way of numpy, Arrow makes strings several times as fast.
+        pieces, heads = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), [t.partition(" ")[0] for t in texts]
         self._learn(pieces, heads, [s for s in self.special if any(s in t for t in texts)])
         # Rows of one table of ids: the distinct pieces, then the head of each text.
         table = [*map(self.pieces.__getitem__, pieces), *map(self.firsts.__getitem__, heads)]
