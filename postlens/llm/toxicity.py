@@ -86,7 +86,11 @@ def _fit(examples: list[np.ndarray], labels: np.ndarray, versions: list[np.ndarr
     ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((texts - toxic + 1) / (n - labels.sum() + 2))
     ratio[(texts < min(LEAST_TEXTS, n)) | (np.abs(ratio) < LEAST_RATIO)] = 0
     kept = [x[ratio[x] != 0] for x in examples + versions]
+    # The features that are left are few: the others' memory is free from here on.
+    examples.clear()
+    versions.clear()
     columns, rows = np.concatenate(kept), np.repeat(np.arange(m, dtype=np.int32), [len(x) for x in kept])
+    del kept
     momentum, scale = np.zeros(size + 1), np.zeros(size + 1)
     share = labels.mean()
     balance = np.where(labels == 1, 0.5 / max(share, 1e-3), 0.5 / max(1 - share, 1e-3))
@@ -117,7 +121,9 @@ def train(labelled: DataFrame, most: int = MAX_LABELLED) -> np.ndarray:
     got = picked.mapInArrow(_examples, "label int, swap boolean, features binary").toArrow()
     found = [np.frombuffer(x.as_buffer(), np.int32) for x in got["features"]]  # views of the table's memory
     swap, labels = np.array(got["swap"].to_pylist(), bool), np.array(got["label"].to_pylist(), np.float64)
-    return _fit([x for x, s in zip(found, swap) if not s], labels[~swap], [x for x, s in zip(found, swap) if s])
+    examples, versions = [x for x, s in zip(found, swap) if not s], [x for x, s in zip(found, swap) if s]
+    del got, found
+    return _fit(examples, labels[~swap], versions)
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
