jaccard_components: shuffle only keys to find the sets that share a tile

Symptom: The near-duplicate join shuffled about four times its input, most of it before any two texts were compared.
Evidence: Every set was dealt out 20 times, once per tile key, each time with its 256-byte bitmap, though most sets meet no other. A second shuffle counted the tiles.
Fix: Tiles are found from (tile, node) alone with one window over the tile. Bitmaps are made with the shingles, for sets that share a tile, and joined where sets are compared.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 592 -> 565 s, shuffle 2.97 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.94 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 193 -> 102 MB; at 6 GB of input CPU 2944 -> 2528 s, shuffle 31.23 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 22.09 -> 19.58 GB, longest task 65 -> 36 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 0.6 GB of input CPU 860 -> 916 s, shuffle 2.27 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.87 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 202 -> 103 MB.

@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.components import components
@@ -67,9 +67,9 @@ def _sketcher(width: int, keys_of: Callable[[np.ndarray], np.ndarray]):
         for batch in batches:
             rows = []
             for s in _sets(batch["text"], width):
-                rows.append((len(s), _node(s), _bitmap(s), keys_of(s).astype(np.int64)) if len(s) else (0, None, None, None))
-            n, node, bitmap, keys = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(bitmap, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "bitmap", "tiles"])
+                rows.append((len(s), _node(s), keys_of(s).astype(np.int64)) if len(s) else (0, None, None))
+            n, node, keys = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "tiles"])
 
     return sketch
 
@@ -79,7 +79,8 @@ def _gatherer(width: int):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 sets = [s for s in _sets(batch["text"][at : at + 256], width) if len(s)]
-                yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+                columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([_node(s) for s in sets], pa.int64()), pa.array([_bitmap(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["n_shingles", "node", "bitmap", "shingles"])
 
     return gather
 
@@ -153,7 +154,7 @@ def _second_spokes(members: DataFrame, groups: DataFrame) -> DataFrame:
     return other.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, percent: float) -> DataFrame:
+def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
     """Pairs still to verify: of one tile, of different groups, of like size and bitmap."""
     labelled = _labelled(members, groups)
     open_tiles = labelled.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who")).where("low < high")
@@ -161,7 +162,8 @@ def _open_pairs(members: DataFrame, groups: DataFrame, percent: float) -> DataFr
     still = open_tiles.groupBy("n", "who").agg(F.min("tile").alias("tile")).select("tile")
     band = F.floor(F.log("n_shingles") / F.lit(max(float(np.log(100 / percent)), 1e-9)) + 1e-9)
     # A partner of a larger set lies in the same size band or the next: each set is a guest there.
-    banded = labelled.join(still, "tile").withColumn("place", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest"))))).select("*", "place.*").drop("place")
+    sized = labelled.join(still, "tile").join(sets.select("node", "n_shingles", "bitmap"), "node")
+    banded = sized.withColumn("place", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest"))))).select("*", "place.*").drop("place")
     blocks = banded.groupBy("tile", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("guest").alias("idle"), F.min("label").alias("low"), F.max("label").alias("high")).where("NOT idle AND low < high").drop("idle", "low", "high")
     mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = banded.join(blocks, ["tile", "band"]).withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -183,20 +185,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: float = PERCEN
     set of shingle hashes: only sets that share one are compared.
     """
     docs = docs.select("doc_id", "text")
-    sketch = stage(docs.mapInArrow(_sketcher(words, keys_of), "doc_id long, n_shingles long, node long, bitmap binary, tiles array<long>"), "sketches")
-    classes = stage(sketch.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"), F.first("tiles").alias("tiles")), "classes")
-    members = classes.select("node", "n_shingles", "bitmap", F.explode("tiles").alias("tile"))
-    hubs = members.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = stage(members.join(hubs, "tile").drop("n"), "tiles")
+    sketch = stage(docs.mapInArrow(_sketcher(words, keys_of), "doc_id long, n_shingles long, node long, tiles array<long>"), "sketches")
+    classes = stage(sketch.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("tiles").alias("tiles")), "classes")
+    tile = Window.partitionBy("tile")
+    members = classes.select("node", F.explode("tiles").alias("tile"))
+    shared = stage(members.select("*", F.min("node").over(tile).alias("hub"), F.count("*").over(tile).alias("n")).where("n > 1").drop("n"), "tiles")
     spokes = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     wanted = stage(shared.select("node").distinct().join(classes.select("node", "doc_id"), "node").select("doc_id").distinct(), "tile_documents")
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    sets = stage(texts.mapInArrow(_gatherer(words), "node long, shingles binary").dropDuplicates(["node"]), "shingles")
+    sets = stage(texts.mapInArrow(_gatherer(words), "n_shingles long, node long, bitmap binary, shingles binary").dropDuplicates(["node"]), "shingles")
     links = stage(_verified(spokes, sets, percent), "links")
     groups = stage(components(links), "groups")
     links = links.union(stage(_verified(_second_spokes(shared, groups), sets, percent), "links"))
     groups = stage(components(links), "groups")
-    more = stage(_verified(_open_pairs(shared.drop("hub"), groups, percent), sets, percent), "links")
+    more = stage(_verified(_open_pairs(shared.drop("hub"), groups, sets, percent), sets, percent), "links")
     if not more.isEmpty():
         groups = stage(components(links.union(more)), "groups")
     named = classes.select("node", "doc_id").join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -17,6 +17,7 @@ import pytest
 
 import corpus_pipeline
 from postlens.llm import decontamination, encoder, fingerprints, language_model, packing, pseudonyms, sharding, similarity_join, token_counts, token_files, toxicity
+from postlens.sources.sinks import stage
 
 WORDS = "amber birch cedar delta ember flint grove haven inlet jetty knoll larch maple north olive pearl quartz river stone thorn umber vale willow yarrow zephyr".split()
 SCHEMA = "doc_id long, text string, shard string"
@@ -90,6 +91,21 @@ def test_jaccard_groups_match_all_pairs(docs, rows, empty):
     assert similarity_join.near_duplicates(empty).count() == 0
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """The tables that the similarity join stages, by name."""
+    tables = {}
+    monkeypatch.setattr(similarity_join, "stage", lambda df, name: tables.setdefault(name, []).append(df) or stage(df, name))
+    return tables
+
+
+def test_tiles_are_found_with_one_shuffle_of_their_keys(docs, staged):
+    similarity_join.near_duplicates(docs)
+    (tiles,) = staged["tiles"]
+    assert sorted(tiles.columns) == ["hub", "node", "tile"]
+    assert tiles._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_pipeline_drops_copies_with_a_likeness_just_over_80_percent(spark):
     base = prose(8, 50)
     near = base.replace(base.split()[25], "Changed", 1)
