jaccard_components: move shingles only for pairs that their bitmaps allow

Symptom: Shuffles still held more than the documents themselves, nearly all of it sorted shingle hashes of about 3.5 kB a text.
Evidence: On 0.10 GB, 10684 pairs with the first hub carried whole sets, but sizes and bitmaps rule out all but 1987 of them. All sets were dealt out once to drop repeats and again for each of three rounds of checks, which also repeated earlier pairs.
Fix: Every pair is first tried by size and bitmap. Only sets that are in a remaining pair are moved, repeats are dropped in the same shuffle, and no pair is checked twice.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 592 -> 565 s, shuffle 2.97 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.94 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 193 -> 102 MB; at 6 GB of input CPU 2944 -> 2528 s, shuffle 31.23 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 22.09 -> 19.58 GB, longest task 65 -> 36 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 0.6 GB of input CPU 860 -> 916 s, shuffle 2.27 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.87 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 202 -> 103 MB.

@@ -12,8 +12,11 @@ equal sets, so exact copies cost one row each and no pair.
    links groups of near copies with a number of comparisons linear in their size.
 3. Tiles whose classes are not all connected by then are compared in full, cut
    by size band and, where large, into blocks. Only classes of different groups
-   are compared, a pair goes on only if the bit counts of the two hashed bitmaps
-   allow enough overlap, and an exact intersection of the sorted hashes decides.
+   are compared.
+
+In both steps a pair goes on only if the bit counts of the two hashed bitmaps allow
+enough overlap, and an exact intersection of the sorted hashes decides. So the
+hashes, which take far more room than all else, are moved for likely pairs only.
 """
 
 from __future__ import annotations
@@ -85,6 +88,28 @@ def _gatherer(width: int):
     return gather
 
 
+def _words_of(bitmaps: pa.Array) -> np.ndarray:
+    """Bitmaps as rows of 64-bit words."""
+    return np.frombuffer(b"".join(bitmaps.to_pylist()), np.uint64).reshape(len(bitmaps), BITS // 64)
+
+
+def _may_link(n: np.ndarray, maps: np.ndarray, other_n: np.ndarray, other_maps: np.ndarray, percent: float) -> np.ndarray:
+    """Whether sizes and bitmaps allow a link; a bit that only one set has stands for a shingle that only it has."""
+    only = np.bitwise_count(maps & ~other_maps).sum(axis=1, dtype=np.int64)
+    other_only = np.bitwise_count(other_maps & ~maps).sum(axis=1, dtype=np.int64)
+    common = np.minimum(n - only, other_n - other_only)
+    return 100 * common >= percent * (n + other_n - common)
+
+
+def _sifter(percent: float):
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = _may_link(batch["n_a"].to_numpy(), _words_of(batch["map_a"]), batch["n_b"].to_numpy(), _words_of(batch["map_b"]), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return sift
+
+
 def _checker(percent: float):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,10 +138,7 @@ def _comparer(percent: float):
             j = j[100 * np.minimum(n[j], n[i]) >= percent * np.maximum(n[j], n[i])]
             if not len(j):
                 continue
-            only_i = np.bitwise_count(maps[i] & ~maps[j]).sum(axis=1, dtype=np.int64)
-            only_j = np.bitwise_count(maps[j] & ~maps[i]).sum(axis=1, dtype=np.int64)
-            common = np.minimum(n[i] - only_i, n[j] - only_j)
-            j = j[100 * common >= percent * (n[i] + n[j] - common)]
+            j = j[_may_link(n[i], maps[i], n[j], maps[j], percent)]
             out.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
         return np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
 
@@ -126,7 +148,7 @@ def _comparer(percent: float):
             first = tiles.offsets.to_numpy() - tiles.offsets[0].as_py()
             members = tiles.flatten()
             columns = [members.field(k).to_numpy(zero_copy_only=False) for k in ("n_shingles", "label", "node", "guest", "side")]
-            columns.append(np.frombuffer(b"".join(members.field("bitmap").to_pylist()), np.uint64).reshape(len(members), -1))
+            columns.append(_words_of(members.field("bitmap")))
             found = [pairs(*(c[a:b] for c in columns)) for a, b in zip(first[:-1], first[1:])]
             a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -134,9 +156,18 @@ def _comparer(percent: float):
     return compare
 
 
+def _likely(pairs: DataFrame, maps: DataFrame, percent: float) -> DataFrame:
+    """The pairs (a, b) whose sizes and bitmaps allow a link."""
+    x, y = (maps.select(F.col("node").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("bitmap").alias(f"map_{k}")) for k in "ab")
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "n_a", "n_b", "map_a", "map_b").mapInArrow(_sifter(percent), "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
     """The pairs (a, b) whose sets link by an exact intersection."""
-    x, y = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    # Shingles are by far the widest column here, so only those of sets in a pair are moved.
+    paired = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    held = sets.select("node", "shingles").dropDuplicates(["node"]).join(paired, "node", "left_semi")
+    x, y = held.select(F.col("node").alias("a"), F.col("shingles").alias("x")), held.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_checker(percent), "a long, b long")
 
 
@@ -154,7 +185,7 @@ def _second_spokes(members: DataFrame, groups: DataFrame) -> DataFrame:
     return other.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
+def _open_pairs(members: DataFrame, groups: DataFrame, maps: DataFrame, percent: float) -> DataFrame:
     """Pairs still to verify: of one tile, of different groups, of like size and bitmap."""
     labelled = _labelled(members, groups)
     open_tiles = labelled.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who")).where("low < high")
@@ -162,7 +193,7 @@ def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     still = open_tiles.groupBy("n", "who").agg(F.min("tile").alias("tile")).select("tile")
     band = F.floor(F.log("n_shingles") / F.lit(max(float(np.log(100 / percent)), 1e-9)) + 1e-9)
     # A partner of a larger set lies in the same size band or the next: each set is a guest there.
-    sized = labelled.join(still, "tile").join(sets.select("node", "n_shingles", "bitmap"), "node")
+    sized = labelled.join(still, "tile").join(maps, "node")
     banded = sized.withColumn("place", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest"))))).select("*", "place.*").drop("place")
     blocks = banded.groupBy("tile", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("guest").alias("idle"), F.min("label").alias("low"), F.max("label").alias("high")).where("NOT idle AND low < high").drop("idle", "low", "high")
     mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -193,12 +224,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: float = PERCEN
     spokes = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     wanted = stage(shared.select("node").distinct().join(classes.select("node", "doc_id"), "node").select("doc_id").distinct(), "tile_documents")
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    sets = stage(texts.mapInArrow(_gatherer(words), "n_shingles long, node long, bitmap binary, shingles binary").dropDuplicates(["node"]), "shingles")
-    links = stage(_verified(spokes, sets, percent), "links")
+    sets = stage(texts.mapInArrow(_gatherer(words), "n_shingles long, node long, bitmap binary, shingles binary"), "shingles")
+    maps = sets.select("node", "n_shingles", "bitmap").dropDuplicates(["node"])
+    pairs = stage(_likely(spokes, maps, percent), "pairs")
+    links = stage(_verified(pairs, sets, percent), "links")
     groups = stage(components(links), "groups")
-    links = links.union(stage(_verified(_second_spokes(shared, groups), sets, percent), "links"))
+    second = stage(_likely(_second_spokes(shared, groups).join(pairs, ["a", "b"], "left_anti"), maps, percent), "pairs")
+    links = links.union(stage(_verified(second, sets, percent), "links"))
     groups = stage(components(links), "groups")
-    more = stage(_verified(_open_pairs(shared.drop("hub"), groups, sets, percent), sets, percent), "links")
+    # Pairs that were checked above and did not link need no second look.
+    still = stage(_open_pairs(shared.drop("hub"), groups, maps, percent).join(pairs.union(second), ["a", "b"], "left_anti"), "pairs")
+    more = stage(_verified(still, sets, percent), "links")
     if not more.isEmpty():
         groups = stage(components(links.union(more)), "groups")
     named = classes.select("node", "doc_id").join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -106,6 +106,20 @@ def test_tiles_are_found_with_one_shuffle_of_their_keys(docs, staged):
     assert tiles._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
+def test_shingles_are_moved_for_likely_pairs_only(spark, staged):
+    one, other = prose(11, 120), prose(12, 120)
+    one_, other_ = (t.replace(t.split()[60], "Changed", 1) for t in (one, other))
+    # Ids that come twice with different texts, and rows without an id.
+    docs = spark.createDataFrame([(5, one), (5, other), (5, other), (2, one_), (None, other_), (None, other_), (None, None)], "doc_id long, text string")
+    found = similarity_join.near_duplicates(docs, keys_of=lambda shingles: np.zeros(1, np.uint64)).collect()
+    groups = sorted((r.doc_id or 0, r.component_id or 0) for r in found)
+    assert groups == [(0, 0), (0, 5), (0, 5), (2, 2), (5, 2), (5, 5), (5, 5)]
+    # All sets share a tile. Of their six pairs two are likely, and each is looked at once.
+    node = {(r.doc_id, r.component_id): r.class_id for r in found}
+    likely = sorted((r.a, r.b) for pairs in staged["pairs"] for r in pairs.collect())
+    assert likely == sorted(tuple(sorted((node[x], node[y]))) for x, y in [((5, 2), (2, 2)), ((5, 5), (None, 5))])
+
+
 def test_pipeline_drops_copies_with_a_likeness_just_over_80_percent(spark):
     base = prose(8, 50)
     near = base.replace(base.split()[25], "Changed", 1)
