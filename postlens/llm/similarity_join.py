jaccard_components: join bitmaps only to sets that are compared in full

Symptom: After the last change one step sorted bitmaps of sets that no comparison needed, and its tasks held more memory than before.
Evidence: Spark's event log over 0.10 GB in local mode showed a largest task peak of 136 MB, against 109 MB before the work on this join. Bitmaps were joined before size bands without a possible pair were left out.
Fix: Tiles carry the size of each set, so bands and blocks are made from narrow rows, and bitmaps are joined last. Pairs that were checked already are left out after the bitmap test.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 592 -> 565 s, shuffle 2.97 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.94 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 193 -> 102 MB; at 6 GB of input CPU 2944 -> 2528 s, shuffle 31.23 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 22.09 -> 19.58 GB, longest task 65 -> 36 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 0.6 GB of input CPU 860 -> 916 s, shuffle 2.27 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.87 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 202 -> 103 MB.

@@ -193,15 +193,14 @@ def _open_pairs(members: DataFrame, groups: DataFrame, maps: DataFrame, percent:
     still = open_tiles.groupBy("n", "who").agg(F.min("tile").alias("tile")).select("tile")
     band = F.floor(F.log("n_shingles") / F.lit(max(float(np.log(100 / percent)), 1e-9)) + 1e-9)
     # A partner of a larger set lies in the same size band or the next: each set is a guest there.
-    sized = labelled.join(still, "tile").join(maps, "node")
-    banded = sized.withColumn("place", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest"))))).select("*", "place.*").drop("place")
+    banded = labelled.join(still, "tile").withColumn("place", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest"))))).select("*", "place.*").drop("place")
     blocks = banded.groupBy("tile", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("guest").alias("idle"), F.min("label").alias("low"), F.max("label").alias("high")).where("NOT idle AND low < high").drop("idle", "low", "high")
     mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = banded.join(blocks, ["tile", "band"]).withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     side = F.when(F.col("mine") == F.col("other"), 2).when(F.col("mine") < F.col("other"), 0).otherwise(1)
     member = F.struct("n_shingles", "label", "node", "guest", side.cast("int").alias("side"), "bitmap")
     # A group holds the sets of two blocks at most, so its list is bounded.
-    grouped = dealt.groupBy("tile", "band", F.least("mine", "other"), F.greatest("mine", "other")).agg(F.collect_list(member).alias("members"))
+    grouped = dealt.join(maps.select("node", "bitmap"), "node").groupBy("tile", "band", F.least("mine", "other"), F.greatest("mine", "other")).agg(F.collect_list(member).alias("members"))
     return grouped.select("members").mapInArrow(_comparer(percent), "a long, b long").distinct()
 
 
@@ -217,9 +216,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: float = PERCEN
     """
     docs = docs.select("doc_id", "text")
     sketch = stage(docs.mapInArrow(_sketcher(words, keys_of), "doc_id long, n_shingles long, node long, tiles array<long>"), "sketches")
-    classes = stage(sketch.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("tiles").alias("tiles")), "classes")
+    classes = stage(sketch.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tiles").alias("tiles")), "classes")
     tile = Window.partitionBy("tile")
-    members = classes.select("node", F.explode("tiles").alias("tile"))
+    members = classes.select("node", "n_shingles", F.explode("tiles").alias("tile"))
     shared = stage(members.select("*", F.min("node").over(tile).alias("hub"), F.count("*").over(tile).alias("n")).where("n > 1").drop("n"), "tiles")
     spokes = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     wanted = stage(shared.select("node").distinct().join(classes.select("node", "doc_id"), "node").select("doc_id").distinct(), "tile_documents")
@@ -229,7 +228,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: float = PERCEN
     pairs = stage(_likely(spokes, maps, percent), "pairs")
     links = stage(_verified(pairs, sets, percent), "links")
     groups = stage(components(links), "groups")
-    second = stage(_likely(_second_spokes(shared, groups).join(pairs, ["a", "b"], "left_anti"), maps, percent), "pairs")
+    second = stage(_likely(_second_spokes(shared, groups), maps, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     links = links.union(stage(_verified(second, sets, percent), "links"))
     groups = stage(components(links), "groups")
     # Pairs that were checked above and did not link need no second look.

@@ -102,7 +102,7 @@ def staged(monkeypatch):
 def test_tiles_are_found_with_one_shuffle_of_their_keys(docs, staged):
     similarity_join.near_duplicates(docs)
     (tiles,) = staged["tiles"]
-    assert sorted(tiles.columns) == ["hub", "node", "tile"]
+    assert sorted(tiles.columns) == ["hub", "n_shingles", "node", "tile"]
     assert tiles._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
